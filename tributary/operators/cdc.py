@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.json import is_json_object, quote_bare_numbers
+from tributary.functions.plan import evaluate_once
 from tributary.functions.text import DELETE_FLAG, NULL_SENTINEL, null_sentinel
 from tributary.schemas import ENVELOPE, POSITION
 
@@ -79,26 +80,29 @@ def row_key(image: Column, keys: str | Sequence[str] = DEFAULT_KEYS) -> Column:
     return out
 
 
-def decode(log: DataFrame, keys: str | Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+def decode(log: DataFrame, keys: str | Sequence[str] = DEFAULT_KEYS, keep_raw: bool = False) -> DataFrame:
     """Decode change records into envelope columns, keeping log position and key.
 
     Output: ``topic, partition, offset, timestamp, key, table, op_type, op_ts,
     current_ts, pos, before, after, reason`` with ``key`` the log key as UTF-8
     and ``reason`` null for a valid change.  Unquoted numbers in images keep
-    their literal text.
+    their literal text.  ``keep_raw=True`` also keeps the record's bytes as
+    ``raw_key`` and ``raw_value`` (for writing rejects with their log columns).
     """
     raw = F.col("value")
     ok = is_json_object(raw)
-    envelope = F.when(ok, F.from_json(quote_bare_numbers(raw.cast("string")), ENVELOPE))
-    d = log.select(
-        "topic", "partition", "offset", "timestamp",
-        F.col("key").cast("string").alias("key"),
-        F.col("value").isNull().alias("_tombstone"),
-        ok.alias("_ok"),
-        envelope.alias("_env"),
+    passed = ["topic", "partition", "offset", "timestamp", F.col("key").cast("string").alias("key")]
+    if keep_raw:
+        passed += [F.col("key").alias("raw_key"), F.col("value").alias("raw_value")]
+    d = evaluate_once(
+        log, passed,
+        _tombstone=raw.isNull(),
+        _ok=ok,
+        _env=F.when(ok, F.from_json(quote_bare_numbers(raw.cast("string")), ENVELOPE)),
     )
     d = d.select(
         "topic", "partition", "offset", "timestamp", "key",
+        *(["raw_key", "raw_value"] if keep_raw else []),
         *[F.col(f"_env.{f.name}").alias(f.name) for f in ENVELOPE.fields],
         "_tombstone", "_ok",
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions.json import parses_as_object, strict_long
+from tributary.functions.plan import evaluate_once
 from tributary.functions.times import parse_with
 from tributary.schemas import FLIGHT, METRIC_TEXT
 
@@ -40,9 +41,10 @@ def decode_metrics(log: DataFrame) -> DataFrame:
     ``timestampOp`` are longs; ``ts`` is kept as given.
     """
     raw = F.col("value")
-    reason = reject_reason(raw)
-    parsed = F.when(reason.isNull(), F.from_json(raw.cast("string"), METRIC_TEXT))
-    d = log.select("topic", "partition", "offset", "timestamp", parsed.alias("m"), reason.alias("reason"))
+    judged = evaluate_once(log, ["topic", "partition", "offset", "timestamp", "value"],
+                           reason=reject_reason(raw))
+    d = evaluate_once(judged, ["topic", "partition", "offset", "timestamp", "reason"],
+                      m=F.when(F.col("reason").isNull(), F.from_json(raw.cast("string"), METRIC_TEXT)))
     return d.select(
         "topic", "partition", "offset", "timestamp",
         F.col("m.id").alias("id"),

@@ -60,9 +60,10 @@ def cdc_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that cannot be applied, with one reason each; also written with their log columns."""
     log = distinct_positions(change_log(spark, data_dir))
-    decoded = cdc.decode(log).select(*POSITION, "reason").where(F.col("reason").isNotNull())
-    full = log.join(decoded, POSITION, "inner").select(*LOG_COLUMNS, "reason")
-    written = write_parquet(full, f"{run_dir(spark, 'cdc_rejects')}/rejects")
+    rejected = cdc.rejects(cdc.decode(log, keep_raw=True)).select(
+        F.col("raw_key").alias("key"), F.col("raw_value").alias("value"),
+        "topic", "partition", "offset", "timestamp", "reason")
+    written = write_parquet(rejected, f"{run_dir(spark, 'cdc_rejects')}/rejects")
     return written.select("topic", "partition", "offset", "reason")
 
 
@@ -161,10 +162,13 @@ def cdc_document_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def cdc_doc_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents of ``test_index`` at the end; orphan updates are written as rejects."""
-    actions = cdc.doc_actions(valid(spark, data_dir))
+    # The requests feed two outputs; keep them (spilling to disk) instead of decoding twice.
+    actions = cdc.doc_actions(valid(spark, data_dir)).persist()
     out = run_dir(spark, "cdc_doc_state")
     write_parquet(state.document_missing(actions), f"{out}/rejects")
-    return write_parquet(state.doc_state(actions), f"{out}/{cdc.DEFAULT_INDEX}")
+    docs = write_parquet(state.doc_state(actions), f"{out}/{cdc.DEFAULT_INDEX}")
+    actions.unpersist()
+    return docs
 
 
 @job
