@@ -201,6 +201,17 @@ def explode_map(df: DataFrame, keep: Sequence[str], m: str, k: str = "field",
     return df.select(*keep, F.explode(m).alias(k, v))
 
 
+def in_key_order(records: DataFrame) -> DataFrame:
+    """Feed records laid out for a keyed log: each key's records in source order.
+
+    Range partitioning on (key, source offset, source partition) keeps every
+    key's records in order across and within output files, and splits a key
+    that holds a large share of the feed over several tasks instead of one.
+    """
+    order = ["key", "src_offset", "src_partition"]
+    return records.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 # --------------------------------------------------------------------------
 # Search-index requests
 
@@ -271,5 +282,5 @@ __all__ = [
     "DEFAULT_KEYS", "DEFAULT_INDEX", "DEFAULT_INDEX_FIELDS", "LINEAGE_FIELDS", "REASONS",
     "NULL_SENTINEL", "POSITION", "decode", "rejects", "valid_changes", "keyed_records",
     "row_key", "written_cells", "flat_object", "flatten", "doc_body", "doc_actions",
-    "body_rows", "bulk_lines", "order_key", "split_fields", "explode_map",
+    "body_rows", "bulk_lines", "order_key", "split_fields", "explode_map", "in_key_order",
 ]

@@ -123,10 +123,7 @@ def keyed_log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_element_at("object", F.lit(cdc.DEFAULT_KEYS)).alias("key"),
         F.col("json").alias("value"))
     out = f"{run_dir(spark, 'keyed_log_sink')}/{OUTPUT_TOPIC}"
-    # A keyed producer: records of one key go to one output partition, in source order.
-    published = (records.repartition("key")
-                 .sortWithinPartitions("key", "src_offset", "src_partition"))
-    return write_parquet(published, out)
+    return write_parquet(cdc.in_key_order(records), out)
 
 
 @job

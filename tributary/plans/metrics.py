@@ -173,6 +173,7 @@ def metric_window_counts_monotonic(spark: SparkSession, data_dir: str) -> DataFr
 def metric_num_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count and approximate p50/p90/p99 of ``num`` per device id."""
     rows = metric_input(spark, data_dir).where(F.col("id").isNotNull() & F.col("num").isNotNull())
-    q = F.percentile_approx("num", [0.5, 0.9, 0.99], 100000)
+    # One sketch per device: accuracy 10,000 (rank error 1e-4) keeps each small.
+    q = F.percentile_approx("num", [0.5, 0.9, 0.99], 10000)
     return rows.groupBy("id").agg(F.count("*").alias("n"), q.alias("q")).select(
         "id", "n", *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
