@@ -244,3 +244,22 @@ def test_window_collect_global(spark, odd):
     got = {_naive(r.window_start): (r.n, [(p.partition, p.offset) for p in r.positions])
            for r in metrics.window_collect_global(spark, odd).collect()}
     assert got == {k: (len(v), sorted(v)) for k, v in want.items()}
+
+
+def test_image_views(spark, odd, odd_changes):
+    _, changes = odd_changes
+    img = {(r.partition, r.offset, r.col): r.value for r in cdc.cdc_row_image(spark, odd).collect()}
+    assert img == {(c["partition"], c["offset"], k): v for c in changes for k, v in c["image"].items()}
+    sen = {(r.partition, r.offset, r.col): r.value for r in cdc.cdc_null_sentinel(spark, odd).collect()}
+    assert sen == {(c["partition"], c["offset"], k): model.sentinel(v) for c in changes for k, v in c["image"].items()}
+    soft = {(r.partition, r.offset, r.col): r.value for r in cdc.cdc_soft_delete(spark, odd).collect()}
+    assert soft == {(c["partition"], c["offset"], k): v for c in changes for k, v in model.written(c).items()}
+
+
+def test_batch_explode_and_doc_append(spark, odd):
+    exploded = metrics.batch_explode(spark, odd).collect()
+    rows = metrics.metric_input(spark, odd).collect()
+    assert sorted((r.partition, r.offset) for r in exploded) == sorted((r.partition, r.offset) for r in rows)
+    docs = metrics.doc_append(spark, odd)
+    assert docs.count() == len(rows)
+    assert docs.select("index").distinct().collect()[0][0] == "test_index"

@@ -262,3 +262,28 @@ def cdc_commit_lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataF
     q = F.percentile_approx("lag_ms", [0.5, 0.99], 100000)
     return lags.groupBy("hour_start").agg(F.count("*").alias("n"), q.alias("q")).select(
         "hour_start", "n", F.col("q")[0].cast("double").alias("p50"), F.col("q")[1].cast("double").alias("p99"))
+
+
+# -- per-change image views ---------------------------------------------------
+
+@job
+def cdc_row_image(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row image each valid change carries (``before`` for deletes), one row per column, raw."""
+    changes = valid(spark, data_dir)
+    return changes.select("partition", "offset", "op_type", F.explode("image").alias("col", "value"))
+
+
+@job
+def cdc_null_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change's image with blank values replaced by ``\\N``."""
+    from tributary.functions.text import sentinel_map
+    changes = valid(spark, data_dir)
+    return changes.select("partition", "offset", F.explode(sentinel_map(F.col("image"))).alias("col", "value"))
+
+
+@job
+def cdc_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells each change writes: its cleaned image, plus ``DELETE_FLAG = true`` for deletes."""
+    changes = valid(spark, data_dir)
+    return changes.select("partition", "offset", "op_type",
+                          F.explode(cdc.written_cells(F.col("image"), F.col("op_type"))).alias("col", "value"))

@@ -33,3 +33,9 @@ def log_scan_from_committed(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_scan_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic ``test`` replayed from 2026-03-05 00:00 UTC."""
     return logs.scan_from_time(logs.read_log(spark, table_path(data_dir, "change_log")), TOPIC, REPLAY_TIME)
+
+
+@job
+def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of topic ``test`` with its key, value and position, each position once."""
+    return logs.distinct_positions(logs.read_log(spark, table_path(data_dir, "change_log"), TOPIC))

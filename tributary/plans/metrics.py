@@ -177,3 +177,53 @@ def metric_num_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
     q = F.percentile_approx("num", [0.5, 0.9, 0.99], 10000)
     return rows.groupBy("id").agg(F.count("*").alias("n"), q.alias("q")).select(
         "id", "n", *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+# -- building blocks of the metric jobs, as whole-table jobs --------------------
+
+@job
+def metric_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metric SQL over every decoded record: ``id, num + 1, ts, timestampOp``."""
+    rows = metric_input(spark, data_dir)
+    return m.sql_over(rows, "metrics", m.INCREMENT_SQL.format(view="metrics"))
+
+
+@job
+def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremented metric rows upserted by id; null values never overwrite."""
+    from tributary.operators import state
+    rows = m.increment(metric_input(spark, data_dir))
+    table = state.keyed_upsert(rows, "id", m.METRIC_COLUMNS)
+    return write_parquet(table, f"{run_dir(spark, 'keyed_upsert')}/test/info")
+
+
+@job
+def doc_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incremented metric row appended as a new document (no id) to ``test_index``."""
+    bodies = m.json_project(m.increment(metric_input(spark, data_dir)), DOC_FIELDS)
+    docs = bodies.select(F.lit("test_index").alias("index"), "partition", "offset", F.col("body").alias("doc"))
+    out = f"{run_dir(spark, 'doc_append')}/test_index"
+    return write_parquet(docs, out)
+
+
+@job
+def nonempty_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight rows whose altitude text is present and not empty."""
+    flights = json_table_source(spark, data_dir)
+    return flights.where(F.col("altitude") != "")
+
+
+@job
+def daily_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greatest altitude text per flight and UTC day (text order)."""
+    kept = nonempty_filter(spark, data_dir).where(
+        F.col("flight").isNotNull() & F.col("timestamp_verbose").isNotNull())
+    return win.daily_max(kept, "flight", "timestamp_verbose", "altitude")
+
+
+@job
+def batch_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window batches turned back into single records, in batch order."""
+    batches = window_collect_global(spark, data_dir)
+    return batches.select("window_start", F.posexplode("positions").alias("seq", "p")).select(
+        "window_start", "seq", F.col("p.partition").alias("partition"), F.col("p.offset").alias("offset"))

@@ -185,3 +185,5 @@ FROM flights
 WHERE flight IS NOT NULL AND timestamp_verbose IS NOT NULL AND altitude IS NOT NULL AND altitude <> ''
 GROUP BY 1, 2
 """
+
+NONEMPTY_FILTER_SQL = _FLIGHTS + "SELECT * FROM flights WHERE altitude <> ''"

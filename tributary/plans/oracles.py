@@ -21,12 +21,17 @@ ORACLES: dict[str, str] = {
     "metric_window_counts_monotonic": ms.METRIC_WINDOW_COUNTS_MONOTONIC_SQL,
     "json_table_source": ms.JSON_TABLE_SOURCE_SQL,
     "job_daily_max": ms.JOB_DAILY_MAX_SQL,
+    "daily_max": ms.JOB_DAILY_MAX_SQL,
+    "nonempty_filter": ms.NONEMPTY_FILTER_SQL,
+    "metric_increment": ms.JOB_METRIC_SQL_SQL,
+    "keyed_upsert": ms.METRIC_UPSERT_SQL,
     "keyed_range_scan": ss.KEYED_RANGE_SCAN_SQL,
     "keyed_row_concat": ss.KEYED_ROW_CONCAT_SQL,
     "keyed_load_csv": ss.KEYED_LOAD_CSV_SQL,
     "keyed_load_mapped": ss.KEYED_LOAD_MAPPED_SQL,
     "roster_rejects": ss.ROSTER_REJECTS_SQL,
     "orc_scan": ss.ORC_SCAN_SQL,
+    "log_scan": ss.LOG_SCAN_SQL,
     "log_scan_from_offsets": ss.LOG_SCAN_FROM_OFFSETS_SQL,
     "log_scan_from_committed": ss.LOG_SCAN_FROM_COMMITTED_SQL,
     "log_scan_from_time": ss.LOG_SCAN_FROM_TIME_SQL,

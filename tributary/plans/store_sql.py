@@ -121,3 +121,5 @@ LOG_SCAN_FROM_TIME_SQL = _TOPIC + """
 )
 SELECT r.* FROM records r JOIN starts s USING (partition) WHERE r."offset" >= s.start
 """
+
+LOG_SCAN_SQL = _TOPIC + "SELECT * FROM records"
