@@ -65,7 +65,7 @@ def test_restart_between_writes_equals_uninterrupted(spark, odd):
         rep = replicate(spark, landed, tempfile.mkdtemp(prefix="rep-"), stop_at=stop)
         assert {(r.row_key, r.col): r.val for r in rep.wide_table().collect()} == wide
         assert {(r.doc_id, r.field): r.value for r in rep.documents().collect()} == docs
-        for out in (rep.rejects, rep.cells, rep.docs, rep.feed):
+        for out in (rep.rejects, rep.cells, rep.docs, rep.inserted, rep.feed):
             assert sorted(out.committed()) == [0, 1, 2]
         rej = rep.reject_table()
         assert rej.count() == rej.dropDuplicates(["partition", "offset"]).count()

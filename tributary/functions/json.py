@@ -22,6 +22,11 @@ _TOKEN = r'("(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+\-]*|true|false|null|[{}\[\]:,])
 _BARE_NUMBER_HINT = r':\s*-?[0-9][0-9.eE+\-]*\s*[,}\]]'
 
 
+def has_bare_number(text: Column) -> Column:
+    """True when a JSON text may hold an unquoted number in value position."""
+    return text.rlike(_BARE_NUMBER_HINT)
+
+
 def quote_bare_numbers(text: Column) -> Column:
     """Return ``text`` with every bare JSON number turned into a quoted string."""
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 1)

@@ -36,10 +36,14 @@ def read_log(spark: SparkSession, path: str, topic: str | None = None, spread: b
 
 
 def spread_across_cores(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` to the default parallelism only when it has fewer partitions."""
+    """Repartition a log to the default parallelism only when it has fewer partitions.
+
+    The spread hashes on the record position, so a later de-duplication of
+    redelivered copies finds its input already clustered and adds no shuffle.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *POSITION)
     return df
 
 
