@@ -58,7 +58,10 @@ class BatchOutput:
         return found
 
     def has(self, batch_id: int) -> bool:
-        return batch_id in self.committed()
+        """Whether ``batch_id`` has a committed attempt (lists that batch only)."""
+        jvm, fs = self._fs()
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id={batch_id}/attempt=*/_SUCCESS"))
+        return bool(found) and len(found) > 0
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Write one batch unless it is already committed; return whether it wrote."""
