@@ -55,6 +55,7 @@ def test_carry_reuses_the_window_object(spark):
 
 
 def test_reject_reasons(spark):
+    # deliberately corrupted records, made up for the test
     rows = [
         change(0, "I", None, raw=None, key="k"),
         change(1, "I", None, raw=b"{bad", key="k"),
@@ -81,6 +82,7 @@ def test_reject_reasons(spark):
 
 
 def test_bare_numbers_keep_their_text(spark):
+    # a made-up record with unquoted numbers of several shapes
     raw = (b'{"op_type":"U","after":{"seq_no":"7","a":1.50,"b":1e3,'
            b'"c":12345678901234567890.123456789,"d":-0.5,"e":12,"f":"x: 1, y","g":null}}')
     row = cdc.decode(log_df(spark, [change(0, "U", None, raw=raw, key="7")])).collect()[0]

@@ -38,24 +38,8 @@ def quote_bare_numbers(text: Column) -> Column:
     return F.when(text.rlike(_BARE_NUMBER_HINT), rewritten).otherwise(text)
 
 
-def is_json_object(raw: Column) -> Column:
-    """True when binary ``raw`` is UTF-8 text of exactly one JSON object.
-
-    ``try_parse_json`` rejects syntax errors, truncation and repeated field
-    names at any depth; the brace checks reject scalars, arrays and trailing
-    garbage after the object.
-    """
-    text = raw.cast("string")
-    return (
-        raw.isNotNull()
-        & F.coalesce(F.is_valid_utf8(raw), F.lit(False))
-        & F.coalesce(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.lit(False))
-        & F.try_parse_json(text).isNotNull()
-    )
-
-
 def parses_as_object(text: Column) -> Column:
-    """Like :func:`is_json_object` but for a string column."""
+    """True when a string is one JSON object (no repeated field names, no trailing text)."""
     return (
         text.isNotNull()
         & F.coalesce(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.lit(False))

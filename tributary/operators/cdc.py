@@ -207,12 +207,6 @@ def flatten(changes: DataFrame, clock: Column | None = None) -> DataFrame:
                           obj.alias("object")).withColumn("json", F.to_json("object"))
 
 
-def explode_map(df: DataFrame, keep: Sequence[str], m: str, k: str = "field",
-                v: str = "value") -> DataFrame:
-    """One row per map entry, keeping ``keep`` columns."""
-    return df.select(*keep, F.explode(m).alias(k, v))
-
-
 def in_key_order(records: DataFrame) -> DataFrame:
     """Feed records laid out for a keyed log: each key's records in source order.
 
@@ -294,5 +288,5 @@ __all__ = [
     "DEFAULT_KEYS", "DEFAULT_INDEX", "DEFAULT_INDEX_FIELDS", "LINEAGE_FIELDS", "REASONS",
     "NULL_SENTINEL", "POSITION", "decode", "rejects", "valid_changes", "keyed_records",
     "row_key", "written_cells", "flat_object", "flatten", "doc_body", "doc_actions",
-    "body_rows", "bulk_lines", "order_key", "split_fields", "explode_map", "in_key_order",
+    "body_rows", "bulk_lines", "order_key", "split_fields", "in_key_order",
 ]

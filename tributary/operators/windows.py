@@ -91,3 +91,17 @@ def daily_max(rows: DataFrame, key: str, ts: str, value: str) -> DataFrame:
     """Greatest ``value`` per key and UTC calendar day, compared in its own type."""
     return rows.groupBy(key, window_start(F.col(ts), 86400).alias("window_start")).agg(
         F.max(value).alias(f"max_{value}"))
+
+
+def watermarked_counts(rows: DataFrame, event_ms: str = "timestampOp", seconds: int = 10,
+                       lag_ms: int = WATERMARK_LAG_MS) -> DataFrame:
+    """Streaming count per tumbling event-time window behind a bounded watermark.
+
+    In append mode a window is emitted once the watermark passes its end;
+    records older than the watermark are dropped, as the stream engine does.
+    """
+    timed = (rows.where(F.col(event_ms).isNotNull())
+             .withColumn("event_time", F.timestamp_millis(F.col(event_ms)))
+             .withWatermark("event_time", f"{lag_ms} milliseconds"))
+    return timed.groupBy(F.window("event_time", f"{seconds} seconds")).agg(F.count("*").alias("n")).select(
+        F.col("window.start").alias("window_start"), "n")

@@ -209,11 +209,7 @@ def window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_window_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming count per 10-second event-time window with a 5-second watermark (append mode)."""
     from tributary.streaming.ledger import BatchOutput
-    rows = decoded_stream_rows(spark, data_dir).where(F.col("timestampOp").isNotNull())
-    timed = rows.withColumn("event_time", F.timestamp_millis("timestampOp")).withWatermark(
-        "event_time", f"{win.WATERMARK_LAG_MS // 1000} seconds")
-    counts = timed.groupBy(F.window("event_time", "10 seconds")).agg(F.count("*").alias("n")).select(
-        F.col("window.start").alias("window_start"), "n")
+    counts = win.watermarked_counts(decoded_stream_rows(spark, data_dir), "timestampOp", seconds=10)
     root = run_dir(spark, "metric_window_counts_watermarked")
     out = BatchOutput(spark, f"{root}/counts")
     query = (counts.writeStream.outputMode("append")

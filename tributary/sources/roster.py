@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.json import parses_as_object, strict_long
-from tributary.schemas import STUDENT
 
 
 def _fields(line):
@@ -76,5 +75,3 @@ def rejects(csv_lines: DataFrame, json_lines: DataFrame) -> DataFrame:
     j = json_lines.select(F.lit("json").alias("source"), "line_no", json_reason().alias("reason"))
     return c.unionByName(j).where(F.col("reason").isNotNull())
 
-
-STUDENT_SCHEMA = STUDENT
