@@ -69,3 +69,23 @@ def test_restart_between_writes_equals_uninterrupted(spark, odd):
             assert sorted(out.committed()) == [0, 1, 2]
         rej = rep.reject_table()
         assert rej.count() == rej.dropDuplicates(["partition", "offset"]).count()
+
+
+def test_compaction_then_more_batches(spark, odd):
+    wide, docs, _ = _expect(odd)
+    landed = _landed(spark, odd, 4)
+    files = sorted(os.listdir(landed))
+    first = tempfile.mkdtemp(prefix="landed-first-")
+    for name in files:
+        if not name.startswith("003-"):
+            os.link(f"{landed}/{name}", f"{first}/{name}")
+    root = tempfile.mkdtemp(prefix="rep-")
+    rep = replicate(spark, first, root)
+    assert rep.compact() == 2
+    for name in files:
+        if name.startswith("003-"):
+            os.link(f"{landed}/{name}", f"{first}/{name}")
+    rep = replicate(spark, first, root)
+    assert sorted(rep.cells.committed()) == [0, 1, 2, 3]
+    assert {(r.row_key, r.col): r.val for r in rep.wide_table().collect()} == wide
+    assert {(r.doc_id, r.field): r.value for r in rep.documents().collect()} == docs

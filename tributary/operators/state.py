@@ -132,14 +132,27 @@ def doc_state(actions: DataFrame, fields: str | Sequence[str] = cdc.DEFAULT_INDE
     return doc_state_from_writes(doc_writes(actions, fields))
 
 
-def doc_state_from_writes(writes: DataFrame) -> DataFrame:
-    """Fold field writes (see :func:`doc_writes`) into the existing documents."""
+def fold_doc_writes(writes: DataFrame) -> DataFrame:
+    """Last write per (doc_id, field), in the shape of the writes themselves.
+
+    Removals (null values) are kept, and ``op_type`` is ``I`` when any insert
+    wrote the field, so a saved fold plus later writes folds to the same state.
+    """
     order = F.struct("offset", "partition")
     folded = writes.groupBy("doc_id", "field").agg(
-        F.max_by("value", order).alias("value"),
+        F.max_by(F.struct("value", "partition", "offset"), order).alias("w"),
         F.max((F.col("op_type") == "I").cast("int")).alias("_inserted"))
+    return folded.select(
+        F.col("w.partition").alias("partition"), F.col("w.offset").alias("offset"), "doc_id",
+        F.when(F.col("_inserted") == 1, "I").otherwise("U").alias("op_type"),
+        "field", F.col("w.value").alias("value"))
+
+
+def doc_state_from_writes(writes: DataFrame) -> DataFrame:
+    """Fold field writes (see :func:`doc_writes`) into the existing documents."""
+    folded = fold_doc_writes(writes)
     # At most one row per document field here, so this window is small per key.
-    exists = F.max("_inserted").over(Window.partitionBy("doc_id"))
+    exists = F.max((F.col("op_type") == "I").cast("int")).over(Window.partitionBy("doc_id"))
     return (folded.withColumn("_exists", exists)
             .where((F.col("_exists") == 1) & F.col("value").isNotNull())
             .select("doc_id", "field", "value"))

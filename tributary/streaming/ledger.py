@@ -71,11 +71,12 @@ class BatchOutput:
         df.write.mode("errorifexists").format(self.fmt).save(target)
         return True
 
-    def read(self, upto: int | None = None, before: int | None = None) -> DataFrame:
-        """All committed batches (optionally only ``<= upto`` or ``< before``), with ``batch_id``."""
+    def read(self, upto: int | None = None, before: int | None = None, after: int | None = None) -> DataFrame:
+        """Committed batches (optionally ``<= upto``, ``< before``, ``> after``), with ``batch_id``."""
         folders = self.committed()
         keep = [f for b, f in sorted(folders.items())
-                if (upto is None or b <= upto) and (before is None or b < before)]
+                if (upto is None or b <= upto) and (before is None or b < before)
+                and (after is None or b > after)]
         if not keep:
             if self.schema is None:
                 raise ValueError(f"no committed batch in {self.path} and no schema given")
@@ -83,3 +84,29 @@ class BatchOutput:
             return empty.withColumn("batch_id", F.lit(None).cast("int"))
         df = self.spark.read.format(self.fmt).option("basePath", self.path).load(keep)
         return df.drop("attempt") if "attempt" in df.columns else df
+
+
+class Snapshots:
+    """Saved folds of a batch output: ``upto=N`` folders, each covering batches ``<= N``.
+
+    A snapshot is written once into a new folder and never replaced; the state
+    is the latest committed snapshot plus the batches after it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def latest(self) -> tuple[int | None, DataFrame | None]:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = p.getFileSystem(conf)
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/upto=*/_SUCCESS")) or []
+        ups = sorted(int(re.search(r"upto=(\d+)/_SUCCESS$", st.getPath().toString()).group(1)) for st in found)
+        if not ups:
+            return None, None
+        return ups[-1], self.spark.read.parquet(f"{self.path}/upto={ups[-1]}")
+
+    def save(self, df: DataFrame, upto: int) -> None:
+        df.write.mode("errorifexists").parquet(f"{self.path}/upto={upto}")
