@@ -12,7 +12,7 @@ from tributary.plans import jobs, logs, metrics, oracles, store
 
 TABLES = ["change_log", "metric_log", "flight_log", "store_cells", "typed_rows", "roster_csv",
           "roster_json", "consumer_offsets"]
-MODULES = [metrics, store, logs, jobs]
+MODULES = [jobs, metrics, store, logs]
 
 
 def _job(name):

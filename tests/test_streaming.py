@@ -89,3 +89,28 @@ def test_compaction_then_more_batches(spark, odd):
     assert sorted(rep.cells.committed()) == [0, 1, 2, 3]
     assert {(r.row_key, r.col): r.val for r in rep.wide_table().collect()} == wide
     assert {(r.doc_id, r.field): r.value for r in rep.documents().collect()} == docs
+
+
+def test_event_clock_across_batches_equals_batch(spark, odd):
+    from tributary.plans import metrics as pm
+    from tributary.sources.logs import stream_log
+    from tributary.streaming.metric_jobs import MonotonicCounts, sql_stream
+    from tributary.operators import metrics as m
+    folder = tempfile.mkdtemp(prefix="metric-landed-")
+    log = read_log(spark, os.path.join(odd, "metric_log.parquet"))
+    top = log.selectExpr("max(offset)").first()[0] + 1
+    for i in range(3):
+        piece = log.where((F.col("offset") >= i * top // 3) & (F.col("offset") < (i + 1) * top // 3))
+        piece.coalesce(1).write.parquet(f"{folder}/p{i}")
+    flat = tempfile.mkdtemp(prefix="metric-flat-")
+    for i in range(3):
+        for name in os.listdir(f"{folder}/p{i}"):
+            if name.endswith(".parquet"):
+                os.link(f"{folder}/p{i}/{name}", f"{flat}/{i:03d}-{name}")
+    rows = sql_stream(stream_log(spark, flat, max_files_per_trigger=1), m.INCREMENT_SQL.format(view="metrics"))
+    counter = MonotonicCounts(spark, tempfile.mkdtemp(prefix="mono-"))
+    counter.start(rows).awaitTermination()
+    assert sorted(counter.stamped.committed()) == [0, 1, 2]
+    got = sorted(tuple(r) for r in counter.counts().collect())
+    want = sorted(tuple(r) for r in pm.metric_window_counts_monotonic(spark, odd).collect())
+    assert got == want

@@ -20,7 +20,7 @@ from tributary.session import table_path
 from tributary.sources.logs import read_log, stream_log
 from tributary.streaming import hooks
 from tributary.streaming.ledger import StopPoint
-from tributary.streaming.metric_jobs import MetricJob, run_to_end, sql_stream
+from tributary.streaming.metric_jobs import MetricJob, MonotonicCounts, run_to_end, sql_stream
 from tributary.streaming.replicate import Replication
 
 TOPIC = "test"
@@ -218,3 +218,11 @@ def metric_window_counts_watermarked(spark: SparkSession, data_dir: str) -> Data
              .trigger(availableNow=True).start())
     run_to_end(query)
     return out.read().drop("batch_id")
+
+
+@job
+def metric_window_counts_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming counts and sums per 10-second window of the monotonic event clock (final result)."""
+    counter = MonotonicCounts(spark, run_dir(spark, "metric_window_counts_monotonic"))
+    run_to_end(counter.start(_incremented_stream(spark, data_dir)))
+    return counter.counts()

@@ -137,3 +137,84 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+CLOCK_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()),
+                             T.StructField("max_ms", T.LongType())])
+STAMPED_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("event_ms", T.LongType()), T.StructField("num", T.LongType()),
+])
+
+
+class EventClock:
+    """Running maximum event time per log partition, carried from batch to batch.
+
+    Each committed batch stores the clock of every partition seen so far (one
+    row per log partition, so the carried table is bounded by the partition
+    count and is broadcast).  Within a batch the stamping is the chunked scan
+    of :func:`tributary.operators.windows.monotonic_event_time`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.marks = BatchOutput(spark, path, CLOCK_SCHEMA)
+
+    def _carried(self, batch_id: int) -> DataFrame | None:
+        earlier = [b for b in self.marks.committed() if b < batch_id]
+        if not earlier:
+            return None
+        last = max(earlier)
+        return self.marks.read(upto=last, after=last - 1).select(
+            "partition", F.col("max_ms").alias("_carried"))
+
+    def stamp(self, rows: DataFrame, batch_id: int, event_ms: str = "timestampOp") -> DataFrame:
+        stamped = win.monotonic_event_time(rows, event_ms)
+        carried = self._carried(batch_id)
+        if carried is None:
+            return stamped
+        return (stamped.join(F.broadcast(carried), "partition", "left")
+                .withColumn("event_ms", F.greatest("event_ms", "_carried")).drop("_carried"))
+
+    def commit(self, stamped: DataFrame, batch_id: int) -> None:
+        now = stamped.groupBy("partition").agg(F.max("event_ms").alias("max_ms"))
+        carried = self._carried(batch_id)
+        if carried is not None:
+            now = (now.join(carried, "partition", "full")
+                   .select("partition", F.greatest("max_ms", "_carried").alias("max_ms")))
+        self.marks.write(now.where(F.col("max_ms").isNotNull()), batch_id)
+
+
+@dataclass
+class MonotonicCounts:
+    """Stream of incremented metric rows stamped by the event clock, counted per window."""
+
+    spark: SparkSession
+    root: str
+    seconds: int = 10
+
+    def __post_init__(self):
+        r = self.root.rstrip("/")
+        self.clock = EventClock(self.spark, f"{r}/clock")
+        self.stamped = BatchOutput(self.spark, f"{r}/stamped", STAMPED_SCHEMA)
+        self.checkpoint = f"{r}/_checkpoint"
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["partition", "offset"])
+        stamped = self.clock.stamp(rows, batch_id).select(STAMPED_SCHEMA.fieldNames()).persist()
+        try:
+            self.stamped.write(stamped, batch_id)
+            self.clock.commit(stamped, batch_id)
+        finally:
+            stamped.unpersist()
+
+    def start(self, rows: DataFrame) -> StreamingQuery:
+        return (rows.writeStream.foreachBatch(self.process_batch)
+                .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
+
+    def counts(self) -> DataFrame:
+        """Final counts: every record once (its first arrival), every window closed."""
+        rows = self.stamped.read()
+        first = rows.groupBy("partition", "offset").agg(
+            F.min_by(F.struct("event_ms", "num"), "batch_id").alias("r"))
+        return win.window_counts(first.select("partition", "offset", "r.event_ms", "r.num"),
+                                 "event_ms", self.seconds, "num")
