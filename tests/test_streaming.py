@@ -114,3 +114,25 @@ def test_event_clock_across_batches_equals_batch(spark, odd):
     got = sorted(tuple(r) for r in counter.counts().collect())
     want = sorted(tuple(r) for r in pm.metric_window_counts_monotonic(spark, odd).collect())
     assert got == want
+
+
+def test_daily_max_stream_over_batches_equals_batch(spark, odd):
+    from tributary.plans import metrics as pm
+    from tributary.sources.logs import stream_log
+    from tributary.streaming.flight_jobs import DailyMaxJob
+    folder = tempfile.mkdtemp(prefix="flight-landed-")
+    log = read_log(spark, os.path.join(odd, "flight_log.parquet"))
+    top = log.selectExpr("max(offset)").first()[0] + 1
+    flat = tempfile.mkdtemp(prefix="flight-flat-")
+    for i in range(3):
+        piece = log.where((F.col("offset") >= i * top // 3) & (F.col("offset") < (i + 1) * top // 3))
+        piece.coalesce(1).write.parquet(f"{folder}/p{i}")
+        for name in os.listdir(f"{folder}/p{i}"):
+            if name.endswith(".parquet"):
+                os.link(f"{folder}/p{i}/{name}", f"{flat}/{i:03d}-{name}")
+    job = DailyMaxJob(spark, tempfile.mkdtemp(prefix="daily-"))
+    job.start(stream_log(spark, flat, max_files_per_trigger=1)).awaitTermination()
+    assert sorted(job.partials.committed()) == [0, 1, 2]
+    got = sorted(tuple(r) for r in job.publish().collect())
+    want = sorted(tuple(r) for r in pm.daily_max(spark, odd).collect())
+    assert got == want

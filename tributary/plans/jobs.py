@@ -226,3 +226,13 @@ def metric_window_counts_monotonic(spark: SparkSession, data_dir: str) -> DataFr
     counter = MonotonicCounts(spark, run_dir(spark, "metric_window_counts_monotonic"))
     run_to_end(counter.start(_incremented_stream(spark, data_dir)))
     return counter.counts()
+
+
+@job
+def job_daily_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream flight messages; highest altitude text per flight and UTC day, published as JSON records."""
+    from tributary.streaming.flight_jobs import DailyMaxJob
+    daily = DailyMaxJob(spark, run_dir(spark, "job_daily_max"))
+    stream = stream_log(spark, table_path(data_dir, "flight_log"), None, max_files_per_trigger=FILES_PER_BATCH)
+    run_to_end(daily.start(stream))
+    return daily.publish()

@@ -75,19 +75,6 @@ def json_table_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.decode_flights(distinct_positions(log))
 
 
-@job
-def job_daily_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Highest altitude text per flight and UTC day, written as JSON records to an output log."""
-    flights = json_table_source(spark, data_dir)
-    kept = flights.where(F.col("flight").isNotNull() & F.col("timestamp_verbose").isNotNull()
-                         & F.col("altitude").isNotNull() & (F.col("altitude") != ""))
-    result = win.daily_max(kept, "flight", "timestamp_verbose", "altitude")
-    out = f"{run_dir(spark, 'job_daily_max')}/daily-max"
-    records = result.select(F.to_json(F.struct("flight", "window_start", "max_altitude")).alias("value"))
-    records.write.mode("errorifexists").text(out)
-    return result
-
-
 # -- time helpers -----------------------------------------------------------
 
 @job
