@@ -115,3 +115,22 @@ def test_hot_keys(spark, case):
     want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:20]
     got = [(r.rank, r.row_key, r.changes) for r in cdc.cdc_hot_keys(spark, d).orderBy("rank").collect()]
     assert got == [(i + 1, k, n) for i, (k, n) in enumerate(want)]
+
+
+@pytest.mark.parametrize("width", [7, 50])
+def test_small_chunks_equal_model(spark, odd, width):
+    from tributary.operators import cdc as ops
+    from tributary.operators import state
+    recs = model.records(read_rows(odd, "change_log"))
+    changes = model.valid(recs)
+    valid = cdc.valid(spark, odd)
+    got = {(r.partition, r.offset, r.field): r.value
+           for r in state.lookup_enrich(valid, chunk_width=width).collect()}
+    assert got == model.enrich(changes)
+    got = {(r.partition, r.offset, r.field): r.value
+           for r in state.flatten_carry(valid, chunk_width=width).collect()}
+    assert got == model.carry(changes)
+    _, missing = model.doc_state(changes)
+    got = sorted((r.partition, r.offset, r.doc_id, r.op_type)
+                 for r in state.document_missing(ops.doc_actions(valid), chunk_width=width).collect())
+    assert got == sorted(missing)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.text import DELETE_FLAG
 from tributary.operators import cdc
-from tributary.operators.scan import DEFAULT_CHUNK, offset_chunk, running_last
+from tributary.operators.scan import DEFAULT_CHUNK, offset_chunk, running_last, running_max
 
 
 def cells(changes: DataFrame) -> DataFrame:
@@ -83,18 +83,21 @@ def first_inserts(actions: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.min(F.struct("offset", "partition")).alias("first_insert")))
 
 
-def document_missing(actions: DataFrame, prior_inserts: DataFrame | None = None) -> DataFrame:
+def document_missing(actions: DataFrame, prior_inserts: DataFrame | None = None,
+                     chunk_width: int = DEFAULT_CHUNK) -> DataFrame:
     """Updates and deletes of documents with no earlier insert.
 
+    "Has this document been inserted yet" is a running maximum per document in
+    (offset, partition) order, computed by the chunked scan, so a document
+    holding a large share of the log is still spread over many tasks.
     ``prior_inserts`` (``doc_id`` rows) are documents inserted before these
-    actions, e.g. in earlier micro-batches.  The lookup side has one row per
-    document; a hot document is split by adaptive skew-join handling.
+    actions, e.g. in earlier micro-batches.
     """
-    firsts = first_inserts(actions)
-    candidates = actions.where(F.col("op_type").isin("U", "D"))
-    joined = candidates.join(firsts, "doc_id", "left")
-    orphan = F.col("first_insert").isNull() | (F.col("first_insert") > F.struct("offset", "partition"))
-    result = joined.where(orphan)
+    flagged = actions.select("partition", "offset", "doc_id", "op_type",
+                             (F.col("op_type") == "I").cast("int").alias("_is_insert"))
+    seen = running_max(flagged, ["doc_id"], ["offset", "partition"], "_is_insert", "_inserted",
+                       offset_chunk("offset", chunk_width))
+    result = seen.where(F.col("op_type").isin("U", "D") & (F.col("_inserted") == 0))
     if prior_inserts is not None:
         result = result.join(prior_inserts.select("doc_id").distinct(), "doc_id", "left_anti")
     return result.select("partition", "offset", "doc_id", "op_type",
@@ -170,9 +173,19 @@ def _as_of(events: DataFrame, writes: DataFrame, group: Sequence[str],
     ``writes``: ``*group, field, value, partition, offset``.
     Returns ``*group, partition, offset, field, value`` for every field already
     written in the group at the event, with the value of its latest write.
+
+    Events are paired with fields through ``(group, offset chunk)``: the fields
+    active in each chunk come from a join of two small tables (chunks of a group,
+    fields of a group), so every join key -- even of a group holding a large
+    share of the log -- is bounded by the chunk width.
     """
-    first = writes.groupBy(*group, "field").agg(F.min(F.struct("offset", "partition")).alias("_first"))
-    pairs = (events.join(first, list(group), "inner")
+    chunk = offset_chunk("offset", chunk_width)
+    ev = events.withColumn("_chunk", chunk)
+    first = writes.groupBy(*group, "field").agg(
+        F.min(F.struct("offset", "partition")).alias("_first"), F.min(chunk).alias("_first_chunk"))
+    chunks = ev.select(*group, "_chunk").distinct()
+    active = chunks.join(first, list(group)).where(F.col("_first_chunk") <= F.col("_chunk"))
+    pairs = (ev.join(active, [*group, "_chunk"])
              .where(F.col("_first") <= F.struct("offset", "partition"))
              .select(*group, "field", "partition", "offset",
                      F.lit(1).alias("_kind"), F.lit(None).alias("_w")))
