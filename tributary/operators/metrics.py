@@ -20,8 +20,8 @@ from tributary.functions.times import parse_with
 from tributary.schemas import FLIGHT, METRIC_TEXT
 
 #: The metric jobs' SQL: pass the columns through and add one to ``num``.  The
-#: addition wraps like the source system's 64-bit arithmetic (the largest long
-#: plus one is the smallest long); a null ``num`` stays null.
+#: addition wraps like 64-bit two's-complement arithmetic (the largest long plus
+#: one is the smallest long) instead of failing; a null ``num`` stays null.
 INCREMENT_EXPR = ("CASE WHEN num = 9223372036854775807 THEN -9223372036854775807 - 1 "
                   "ELSE num + 1 END")
 INCREMENT_SQL = f"SELECT partition, offset, id, {INCREMENT_EXPR} AS num, ts, timestampOp FROM {{view}}"

@@ -1,4 +1,4 @@
-"""Table contracts shared by the jobs.
+"""Table schemas shared by the jobs.
 
 ``LOG`` is the log-reader schema (the Kafka source schema); the others are the
 decoded shapes of the three topics and of the loaders' person records.
