@@ -67,6 +67,7 @@ class MetricJob:
         self.cells = BatchOutput(self.spark, f"{r}/test/info/rows", ROW_SCHEMA)
         self.docs = BatchOutput(self.spark, f"{r}/test_index", DOC_SCHEMA)
         self.hooks = BatchOutput(self.spark, f"{r}/hook")
+        self.windows = BatchOutput(self.spark, f"{r}/windows")
         self.checkpoint = f"{r}/_checkpoint"
 
     def _written(self, batch_id: int, name: str) -> None:
@@ -101,6 +102,8 @@ class MetricJob:
         rows = batch.dropDuplicates(["partition", "offset"]).withColumn(
             "window_start", win.window_start(F.col("timestamp"), self.window_seconds or 10)).persist()
         try:
+            # The batch's windows, each with its size and positions.
+            self._write(self.windows, win.collect_global(rows, self.window_seconds or 10), batch_id, "windows")
             self._write(self.cells, rows.select(ROW_SCHEMA.fieldNames()), batch_id, "cells")
             # The per-window hook: windows are the grouping key of the hook's input.
             per_window = rows.repartition("window_start").sortWithinPartitions("window_start", "offset")
