@@ -24,7 +24,9 @@ from tributary.streaming.metric_jobs import MetricJob, MonotonicCounts, run_to_e
 from tributary.streaming.replicate import Replication
 
 TOPIC = "test"
-FILES_PER_BATCH = 1
+#: Upper bound of landed files per micro-batch: keeps each batch (and anything
+#: derived from one batch) bounded while a backlog drains.
+FILES_PER_BATCH = 1000
 USER_QUERY = "SELECT partition, offset, id, num FROM metrics WHERE num > 1000"
 
 
