@@ -44,7 +44,7 @@ def _expect(data_dir):
 def test_split_batches_with_redelivery_equal_batch(spark, odd):
     wide, docs, missing = _expect(odd)
     landed = _landed(spark, odd, 4, copies=True)
-    rep = replicate(spark, landed, tempfile.mkdtemp(prefix="rep-"))
+    rep = replicate(spark, landed, tempfile.mkdtemp(prefix="rep-"), files_per_batch=1)
     assert len(rep.cells.committed()) == 4
     assert {(r.row_key, r.col): r.val for r in rep.wide_table().collect()} == wide
     assert {(r.doc_id, r.field): r.value for r in rep.documents().collect()} == docs
@@ -62,7 +62,7 @@ def test_restart_between_writes_equals_uninterrupted(spark, odd):
     wide, docs, _ = _expect(odd)
     landed = _landed(spark, odd, 3)
     for stop in [(0, "rejects"), (1, "cells"), (2, "docs")]:
-        rep = replicate(spark, landed, tempfile.mkdtemp(prefix="rep-"), stop_at=stop)
+        rep = replicate(spark, landed, tempfile.mkdtemp(prefix="rep-"), stop_at=stop, files_per_batch=1)
         assert {(r.row_key, r.col): r.val for r in rep.wide_table().collect()} == wide
         assert {(r.doc_id, r.field): r.value for r in rep.documents().collect()} == docs
         for out in (rep.rejects, rep.cells, rep.docs, rep.inserted, rep.feed):
@@ -80,12 +80,12 @@ def test_compaction_then_more_batches(spark, odd):
         if not name.startswith("003-"):
             os.link(f"{landed}/{name}", f"{first}/{name}")
     root = tempfile.mkdtemp(prefix="rep-")
-    rep = replicate(spark, first, root)
+    rep = replicate(spark, first, root, files_per_batch=1)
     assert rep.compact() == 2
     for name in files:
         if name.startswith("003-"):
             os.link(f"{landed}/{name}", f"{first}/{name}")
-    rep = replicate(spark, first, root)
+    rep = replicate(spark, first, root, files_per_batch=1)
     assert sorted(rep.cells.committed()) == [0, 1, 2, 3]
     assert {(r.row_key, r.col): r.val for r in rep.wide_table().collect()} == wide
     assert {(r.doc_id, r.field): r.value for r in rep.documents().collect()} == docs

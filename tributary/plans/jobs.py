@@ -30,22 +30,22 @@ FILES_PER_BATCH = 1000
 USER_QUERY = "SELECT partition, offset, id, num FROM metrics WHERE num > 1000"
 
 
-def _change_stream(spark: SparkSession, path: str) -> DataFrame:
-    return stream_log(spark, path, TOPIC, max_files_per_trigger=FILES_PER_BATCH)
+def _change_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return stream_log(spark, path, TOPIC, max_files_per_trigger=files_per_batch)
 
 
 def replicate(spark: SparkSession, log_path: str, root: str,
-              stop_at: tuple[int, str] | None = None) -> Replication:
+              stop_at: tuple[int, str] | None = None, files_per_batch: int = FILES_PER_BATCH) -> Replication:
     """Run the replication job over a log folder to its end (restarting once after a drill stop)."""
     rep = Replication(spark, root, stop_at=stop_at)
-    query = rep.start(_change_stream(spark, log_path), available_now=True)
+    query = rep.start(_change_stream(spark, log_path, files_per_batch), available_now=True)
     try:
         run_to_end(query)
     except Exception as e:  # the drill's stop arrives wrapped in a streaming failure
         if stop_at is None or "StopPoint" not in str(e) and not isinstance(e, StopPoint):
             raise
         rep.stop_at = None
-        run_to_end(rep.start(_change_stream(spark, log_path), available_now=True))
+        run_to_end(rep.start(_change_stream(spark, log_path, files_per_batch), available_now=True))
     return rep
 
 
