@@ -38,11 +38,17 @@ def quote_bare_numbers(text: Column) -> Column:
     return F.when(text.rlike(_BARE_NUMBER_HINT), rewritten).otherwise(text)
 
 
+def braced_object(text: Column) -> Column:
+    """Whether a text starts with ``{`` and ends with ``}`` around JSON whitespace."""
+    core = F.btrim(text, F.lit(" \t\r\n"))
+    return core.startswith("{") & core.endswith("}")
+
+
 def parses_as_object(text: Column) -> Column:
     """True when a string is one JSON object (no repeated field names, no trailing text)."""
     return (
         text.isNotNull()
-        & F.coalesce(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.lit(False))
+        & F.coalesce(braced_object(text), F.lit(False))
         & F.try_parse_json(text).isNotNull()
     )
 

@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.json import has_bare_number, quote_bare_numbers
+from tributary.functions.json import braced_object, has_bare_number, quote_bare_numbers
 from tributary.functions.plan import evaluate_once
 from tributary.functions.text import DELETE_FLAG, NULL_SENTINEL, null_sentinel
 from tributary.schemas import ENVELOPE, POSITION
@@ -95,7 +95,7 @@ def decode(log: DataFrame, keys: str | Sequence[str] = DEFAULT_KEYS, keep_raw: b
     if keep_raw:
         passed += [F.col("key").alias("raw_key"), F.col("value").alias("raw_value")]
     # 1. Validate: one parse into a variant (syntax, truncation, repeated names).
-    shaped = F.coalesce(F.is_valid_utf8(raw) & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.lit(False))
+    shaped = F.coalesce(F.is_valid_utf8(raw) & braced_object(text), F.lit(False))
     parsed = evaluate_once(log, [*passed, "value"],
                            _variant=F.when(shaped, F.try_parse_json(text)),
                            _bare=F.coalesce(has_bare_number(text), F.lit(False)))
