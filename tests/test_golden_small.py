@@ -147,3 +147,10 @@ def test_streaming_watermark_drops_late_rows(spark):
     q.awaitTermination()
     got = sorted((int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.n) for r in seen)
     assert got == [(0, 1), (10, 1), (30, 1), (40, 1)]
+
+
+def test_positional_loader(spark):
+    rows = spark.createDataFrame([(1, ["k1", "Ann", "30"]), (2, ["k1", None, "31"]), (3, ["", "x", "1"]),
+                                  (4, ["k2", "Bo"])], "line_no long, fields array<string>")
+    got = {(r.row_key, r.qualifier): r.value for r in roster.upsert_cells(roster.positional_cells(rows)).collect()}
+    assert got == {("k1", "name"): "Ann", ("k1", "age"): "31", ("k2", "name"): "Bo"}

@@ -5,7 +5,8 @@ Two inputs, each one line per record with its position ``line_no``:
 * comma-separated ``key,name,age`` lines, split on every comma without quoting
   or trimming, trailing empty fields dropped first (so ``k,n,`` has two fields);
 * JSON objects ``{name, age, sex, sid}`` mapped to columns ``name, age, sex``
-  under row key ``sid``.
+  under row key ``sid``;
+* positional records (field 0 the key, then ``name`` and ``age``).
 
 A loader upserts cells: per (row key, column) the value of the greatest
 ``line_no`` wins, and a null or absent field writes nothing.
@@ -41,6 +42,21 @@ def csv_cells(lines: DataFrame, family: str = "cf1") -> DataFrame:
              F.col("c.v").alias("value"), "line_no")
 
 
+def positional_cells(rows, columns=("name", "age"), family: str = "info"):
+    """Cell writes of positional records: field 0 is the row key, then ``columns`` in order.
+
+    ``rows`` has ``line_no`` and an array column ``fields``; null fields write
+    nothing, and rows without a key are skipped.
+    """
+    entries = F.array(*[F.struct(F.lit(c).alias("q"), F.get(F.col("fields"), i + 1).cast("string").alias("v"))
+                        for i, c in enumerate(columns)])
+    keyed = rows.where(F.get(F.col("fields"), 0).isNotNull() & (F.get(F.col("fields"), 0) != ""))
+    return keyed.select("line_no", F.get(F.col("fields"), 0).cast("string").alias("row_key"),
+                        F.explode(entries).alias("c")).where(F.col("c.v").isNotNull()).select(
+        "row_key", F.lit(family).alias("family"), F.col("c.q").alias("qualifier"),
+        F.col("c.v").alias("value"), "line_no")
+
+
 def json_reason():
     text = F.col("value")
     sid = F.get_json_object(text, "$.sid")
