@@ -123,7 +123,7 @@ def test_small_chunks_equal_model(spark, odd, width):
     from tributary.operators import state
     recs = model.records(read_rows(odd, "change_log"))
     changes = model.valid(recs)
-    valid = cdc.valid(spark, odd)
+    valid = cdc.once(cdc.valid(spark, odd))
     got = {(r.partition, r.offset, r.field): r.value
            for r in state.lookup_enrich(valid, chunk_width=width).collect()}
     assert got == model.enrich(changes)

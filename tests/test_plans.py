@@ -24,7 +24,7 @@ def test_range_scan_pushes_filters(spark, sf001):
 def test_log_scan_prunes_and_pushes_topic(spark, sf001):
     from tributary.operators import state
     from tributary.plans import cdc
-    plan = _plan(state.wide_state(cdc.valid(spark, sf001, dedupe=False)))
+    plan = _plan(state.wide_state(cdc.valid(spark, sf001)))
     assert "EqualTo(topic,test)" in plan
     # the fold needs neither the log key nor the log time
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>\n" in plan
@@ -40,7 +40,7 @@ def test_orc_scan_reads_only_chosen_columns(spark, sf001):
 def test_folds_combine_before_the_shuffle(spark, sf001):
     from tributary.operators import state
     from tributary.plans import cdc
-    plan = _plan(state.wide_state(cdc.valid(spark, sf001, dedupe=False)))
+    plan = _plan(state.wide_state(cdc.valid(spark, sf001)))
     # a partial aggregate sits below the exchange on (row_key, col)
     tree = plan.split("\n\n")[0]
     assert "partial_max_by" in plan

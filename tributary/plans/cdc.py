@@ -36,16 +36,19 @@ def decoded_changes(spark: SparkSession, data_dir: str, topic: str = TOPIC) -> D
     return cdc.decode(distinct_positions(change_log(spark, data_dir, topic)))
 
 
-def valid(spark: SparkSession, data_dir: str, topic: str = TOPIC, dedupe: bool = True) -> DataFrame:
-    """Valid changes of a topic.
+def valid(spark: SparkSession, data_dir: str, topic: str = TOPIC) -> DataFrame:
+    """Valid changes of a topic, redelivered copies included.
 
-    Folds are idempotent under redelivery, so they skip the de-duplication
-    shuffle (``dedupe=False``); per-record outputs keep it.
+    Copies are exact (same position, same bytes), so they are removed where
+    each job's output is narrowest (:func:`once`) instead of shuffling whole
+    raw records; folds skip that step because they are idempotent.
     """
-    log = change_log(spark, data_dir, topic)
-    if dedupe:
-        log = distinct_positions(log)
-    return cdc.valid_changes(cdc.decode(log))
+    return cdc.valid_changes(cdc.decode(change_log(spark, data_dir, topic)))
+
+
+def once(df: DataFrame) -> DataFrame:
+    """One row per log position of a single-topic result (drops redelivered copies)."""
+    return df.dropDuplicates(["partition", "offset"])
 
 
 # -- decode and validate ---------------------------------------------------
@@ -59,8 +62,7 @@ def cdc_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def cdc_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that cannot be applied, with one reason each; also written with their log columns."""
-    log = distinct_positions(change_log(spark, data_dir))
-    rejected = cdc.rejects(cdc.decode(log, keep_raw=True)).select(
+    rejected = once(cdc.rejects(cdc.decode(change_log(spark, data_dir), keep_raw=True))).select(
         F.col("raw_key").alias("key"), F.col("raw_value").alias("value"),
         "topic", "partition", "offset", "timestamp", "reason")
     written = write_parquet(rejected, f"{run_dir(spark, 'cdc_rejects')}/rejects")
@@ -70,7 +72,8 @@ def cdc_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def cdc_row_key(spark: SparkSession, data_dir: str, keys: str = ROW_KEY_COLUMNS) -> DataFrame:
     """Row key of every keyable record from a configurable key-column list."""
-    return cdc.keyed_records(decoded_changes(spark, data_dir), keys).select("partition", "offset", "row_key")
+    keyed = cdc.keyed_records(cdc.decode(change_log(spark, data_dir)), keys)
+    return once(keyed.select("partition", "offset", "row_key"))
 
 
 # -- per-change outputs ----------------------------------------------------
@@ -78,9 +81,9 @@ def cdc_row_key(spark: SparkSession, data_dir: str, keys: str = ROW_KEY_COLUMNS)
 @job
 def cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat change feed: the JSON objects are written; rows are (change, field) without op_time."""
-    flat = cdc.flatten(valid(spark, data_dir))
+    flat = once(cdc.flatten(valid(spark, data_dir)).select("partition", "offset", "object", "json"))
     out = run_dir(spark, "cdc_flatten")
-    written = write_parquet(flat.select("partition", "offset", "object", "json"), f"{out}/feed")
+    written = write_parquet(flat, f"{out}/feed")
     return (written.select("partition", "offset", F.explode("object").alias("field", "value"))
             .where(F.col("field") != "op_time"))
 
@@ -88,25 +91,25 @@ def cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def cdc_flatten_carry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat feed with one object reused per partition and 20-second window."""
-    return state.flatten_carry(valid(spark, data_dir), window_seconds=20)
+    return state.flatten_carry(once(valid(spark, data_dir)), window_seconds=20)
 
 
 @job
 def cdc_doc_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search-index request per valid change."""
-    return cdc.doc_actions(valid(spark, data_dir)).select("partition", "offset", "index", "doc_id", "action")
+    return once(cdc.doc_actions(valid(spark, data_dir)).select("partition", "offset", "index", "doc_id", "action"))
 
 
 @job
 def cdc_doc_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Body fields of every index request."""
-    return cdc.body_rows(cdc.doc_actions(valid(spark, data_dir))).select("partition", "offset", "field", "value")
+    return cdc.body_rows(once(cdc.doc_actions(valid(spark, data_dir)))).select("partition", "offset", "field", "value")
 
 
 @job
 def cdc_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index requests as bulk NDJSON files, in log order within each output file."""
-    lines = cdc.bulk_lines(cdc.doc_actions(valid(spark, data_dir)))
+    lines = cdc.bulk_lines(once(cdc.doc_actions(valid(spark, data_dir))))
     out = f"{run_dir(spark, 'cdc_bulk_export')}/bulk"
     ordered = lines.repartitionByRange("offset", "partition").sortWithinPartitions("offset", "partition", "seq")
     write_text(ordered.select("line"), out)
@@ -116,7 +119,7 @@ def cdc_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def keyed_log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat feed as keyed records of the output topic (key = the object's seq_no)."""
-    flat = cdc.flatten(valid(spark, data_dir))
+    flat = once(cdc.flatten(valid(spark, data_dir)))
     records = flat.select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
         F.lit(OUTPUT_TOPIC).alias("topic"),
@@ -129,7 +132,7 @@ def keyed_log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def window_collect_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid changes per log partition and 20-second window; batch sizes are logged."""
-    batches = win.collect_keyed(valid(spark, data_dir), seconds=20)
+    batches = win.collect_keyed(once(valid(spark, data_dir).select("partition", "offset", "timestamp")), seconds=20)
     write_json(batches.select("partition", "window_start", "n"), f"{run_dir(spark, 'window_collect_keyed')}/sizes")
     return batches
 
@@ -139,20 +142,20 @@ def window_collect_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def cdc_wide_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide-row table (table ``test``, family ``info``), written and returned."""
-    table = state.wide_state(valid(spark, data_dir, dedupe=False))
+    table = state.wide_state(valid(spark, data_dir))
     return write_parquet(table, f"{run_dir(spark, 'cdc_wide_state')}/{TABLE}/{FAMILY}")
 
 
 @job
 def cdc_is_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live or deleted status per row key from its last change."""
-    return state.is_deleted(valid(spark, data_dir, dedupe=False))
+    return state.is_deleted(valid(spark, data_dir))
 
 
 @job
 def cdc_document_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates and deletes of documents never inserted before them."""
-    actions = cdc.doc_actions(valid(spark, data_dir))
+    actions = once(cdc.doc_actions(valid(spark, data_dir)).select("partition", "offset", "doc_id", "op_type"))
     return state.document_missing(actions)
 
 
@@ -160,7 +163,7 @@ def cdc_document_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_doc_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents of ``test_index`` at the end; orphan updates are written as rejects."""
     # The requests feed two outputs; keep them (spilling to disk) instead of decoding twice.
-    actions = cdc.doc_actions(valid(spark, data_dir)).persist()
+    actions = once(cdc.doc_actions(valid(spark, data_dir))).persist()
     out = run_dir(spark, "cdc_doc_state")
     write_parquet(state.document_missing(actions), f"{out}/rejects")
     docs = write_parquet(state.doc_state(actions), f"{out}/{cdc.DEFAULT_INDEX}")
@@ -171,7 +174,7 @@ def cdc_doc_state(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def cdc_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change with its key's whole row as of that change, plus lineage."""
-    return state.lookup_enrich(valid(spark, data_dir))
+    return state.lookup_enrich(once(valid(spark, data_dir)))
 
 
 def _first_part(changes: DataFrame, log: DataFrame) -> DataFrame:
@@ -199,7 +202,7 @@ def cdc_wide_state_at_commit(spark: SparkSession, data_dir: str, group: str = "t
     from tributary.sources.logs import committed_starts
     offsets = load(spark, data_dir, "consumer_offsets")
     commits = committed_starts(offsets, group, TOPIC)
-    changes = valid(spark, data_dir, dedupe=False)
+    changes = valid(spark, data_dir)
     upto = changes.join(F.broadcast(commits), "partition", "inner").where(F.col("offset") < F.col("start"))
     return state.wide_state(upto.drop("start"))
 
@@ -213,7 +216,8 @@ def _hour(ts) -> F.Column:
 @job
 def cdc_hot_keys(spark: SparkSession, data_dir: str, top: int = HOT_KEYS) -> DataFrame:
     """The row keys with the most valid changes (ties by key), ranked."""
-    counts = valid(spark, data_dir).groupBy("row_key").agg(F.count("*").alias("changes"))
+    keys = once(valid(spark, data_dir).select("partition", "offset", "row_key"))
+    counts = keys.groupBy("row_key").agg(F.count("*").alias("changes"))
     ranked = counts.orderBy(F.col("changes").desc(), F.col("row_key").asc()).limit(top)
     w = Window.orderBy(F.col("changes").desc(), F.col("row_key").asc())
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "row_key", "changes")
@@ -227,7 +231,7 @@ def cdc_hot_keys_approx(spark: SparkSession, data_dir: str, threshold: float = 0
     counter per key it has seen and spills beyond memory; the total is a
     single scalar.
     """
-    changes = valid(spark, data_dir).select("row_key")
+    changes = once(valid(spark, data_dir).select("partition", "offset", "row_key"))
     counts = changes.groupBy("row_key").agg(F.count("*").alias("n")).cache()
     total = counts.agg(F.sum("n")).first()[0] or 0
     result = counts.where(F.col("n") >= F.lit(threshold * total)).select(
@@ -238,7 +242,7 @@ def cdc_hot_keys_approx(spark: SparkSession, data_dir: str, threshold: float = 0
 @job
 def cdc_op_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC hour and operation: valid changes and distinct keys touched."""
-    changes = valid(spark, data_dir)
+    changes = once(valid(spark, data_dir).select("partition", "offset", "timestamp", "op_type", "row_key"))
     return changes.groupBy(_hour(F.col("timestamp")).alias("hour_start"), "op_type").agg(
         F.count("*").alias("changes"), F.count_distinct("row_key").alias("keys"))
 
@@ -246,7 +250,7 @@ def cdc_op_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def cdc_changed_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct row keys changed per UTC hour (mergeable HLL sketches)."""
-    changes = valid(spark, data_dir, dedupe=False)
+    changes = valid(spark, data_dir)
     sketches = changes.groupBy(_hour(F.col("timestamp")).alias("hour_start")).agg(
         F.hll_sketch_agg("row_key", 14).alias("sketch"))
     return sketches.select("hour_start", F.hll_sketch_estimate("sketch").cast("double").alias("approx_keys"))
@@ -255,7 +259,7 @@ def cdc_changed_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def cdc_commit_lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC hour: count and approximate p50/p99 of log time minus source commit time."""
-    changes = valid(spark, data_dir)
+    changes = once(valid(spark, data_dir).select("partition", "offset", "timestamp", "op_ts"))
     op_ts = F.try_to_timestamp(F.col("op_ts"), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
     lag = ((F.unix_micros("timestamp") - F.unix_micros(op_ts)) / F.lit(1000.0)).alias("lag_ms")
     lags = changes.where(op_ts.isNotNull()).select(_hour(F.col("timestamp")).alias("hour_start"), lag)
@@ -269,7 +273,7 @@ def cdc_commit_lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataF
 @job
 def cdc_row_image(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row image each valid change carries (``before`` for deletes), one row per column, raw."""
-    changes = valid(spark, data_dir)
+    changes = once(valid(spark, data_dir).select("partition", "offset", "op_type", "image"))
     return changes.select("partition", "offset", "op_type", F.explode("image").alias("col", "value"))
 
 
@@ -277,13 +281,13 @@ def cdc_row_image(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_null_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change's image with blank values replaced by ``\\N``."""
     from tributary.functions.text import sentinel_map
-    changes = valid(spark, data_dir)
+    changes = once(valid(spark, data_dir).select("partition", "offset", "image"))
     return changes.select("partition", "offset", F.explode(sentinel_map(F.col("image"))).alias("col", "value"))
 
 
 @job
 def cdc_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells each change writes: its cleaned image, plus ``DELETE_FLAG = true`` for deletes."""
-    changes = valid(spark, data_dir)
+    changes = once(valid(spark, data_dir).select("partition", "offset", "op_type", "image"))
     return changes.select("partition", "offset", "op_type",
                           F.explode(cdc.written_cells(F.col("image"), F.col("op_type"))).alias("col", "value"))

@@ -203,8 +203,9 @@ def batch_process(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Example window code over every 20-second window of each log partition's valid changes."""
-    from tributary.plans.cdc import valid
-    return hooks.window_summary(valid(spark, data_dir), seconds=20)
+    from tributary.plans.cdc import once, valid
+    changes = once(valid(spark, data_dir).select("partition", "offset", "timestamp", "row_key", "op_type"))
+    return hooks.window_summary(changes, seconds=20)
 
 
 @job

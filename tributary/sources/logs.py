@@ -43,7 +43,7 @@ def spread_across_cores(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *POSITION)
+        return df.repartition(cores, "partition", "offset")
     return df
 
 
