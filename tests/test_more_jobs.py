@@ -263,3 +263,24 @@ def test_batch_explode_and_doc_append(spark, odd):
     docs = metrics.doc_append(spark, odd)
     assert docs.count() == len(rows)
     assert docs.select("index").distinct().collect()[0][0] == "test_index"
+
+
+def test_reject_summary_and_row_view(spark, odd, odd_changes):
+    recs, changes = odd_changes
+    want = {}
+    for r in recs:
+        if r["reason"]:
+            k = (_hour(r["timestamp"]), r["reason"])
+            want[k] = want.get(k, 0) + 1
+    by_pos = {(c["partition"], c["offset"]): c for c in changes}
+    _, missing = model.doc_state(changes)
+    for p, o, _, _ in missing:
+        k = (_hour(by_pos[(p, o)]["timestamp"]), "document_missing")
+        want[k] = want.get(k, 0) + 1
+    got = {(_naive(r.hour_start), r.reason): r.records for r in cdc.cdc_reject_summary(spark, odd).collect()}
+    assert got == want
+    rows = {}
+    for (k, col), v in model.wide_state(changes).items():
+        rows.setdefault(k, {})[col] = v
+    got = {r.row_key: (dict(r.cells), r.n_cells) for r in cdc.cdc_wide_state_rows(spark, odd).collect()}
+    assert got == {k: (v, len(v)) for k, v in rows.items()}

@@ -291,3 +291,34 @@ def cdc_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = once(valid(spark, data_dir).select("partition", "offset", "op_type", "image"))
     return changes.select("partition", "offset", "op_type",
                           F.explode(cdc.written_cells(F.col("image"), F.col("op_type"))).alias("col", "value"))
+
+
+# -- added views ----------------------------------------------------------------
+
+@job
+def cdc_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour of the log time and reason: how many records could not be applied.
+
+    Covers decode rejects and updates of never-inserted documents, each record
+    once; an alert on producer faults reads this instead of the raw rejects.
+    """
+    decoded = cdc.decode(change_log(spark, data_dir))
+    undecodable = once(decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "timestamp", "reason"))
+    changes = cdc.valid_changes(decoded)
+    actions = once(cdc.doc_actions(changes).select("partition", "offset", "doc_id", "op_type"))
+    orphans = state.document_missing(actions).join(
+        once(changes.select("partition", "offset", "timestamp")), ["partition", "offset"])
+    both = undecodable.unionByName(orphans.select("partition", "offset", "timestamp", "reason"))
+    return both.groupBy(_hour(F.col("timestamp")).alias("hour_start"), "reason").agg(F.count("*").alias("records"))
+
+
+@job
+def cdc_wide_state_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide-row table as a row reader returns it: one row per key with a column map.
+
+    A row holds one entry per column, so the map is bounded by the row's width.
+    """
+    cells = state.wide_state(valid(spark, data_dir))
+    return cells.groupBy("row_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("col", "val"))).alias("cells"),
+        F.count("*").alias("n_cells"))
