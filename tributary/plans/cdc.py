@@ -123,7 +123,7 @@ def keyed_log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     records = flat.select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
         F.lit(OUTPUT_TOPIC).alias("topic"),
-        F.try_element_at("object", F.lit(cdc.DEFAULT_KEYS)).alias("key"),
+        cdc.row_key(F.col("object"), cdc.DEFAULT_KEYS).alias("key"),
         F.col("json").alias("value"))
     out = f"{run_dir(spark, 'keyed_log_sink')}/{OUTPUT_TOPIC}"
     return write_parquet(cdc.in_key_order(records), out)
