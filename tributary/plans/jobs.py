@@ -16,7 +16,7 @@ from tributary.operators import metrics as m
 from tributary.operators import windows as win
 from tributary.plans.common import job, run_dir, write_parquet
 from tributary.schemas import LOG_COLUMNS
-from tributary.session import table_path
+from tributary.session import for_batch, table_path
 from tributary.sources.logs import read_log, stream_log
 from tributary.streaming import hooks
 from tributary.streaming.ledger import StopPoint
@@ -149,6 +149,7 @@ def sql_over_stream(spark: SparkSession, data_dir: str, query: str = USER_QUERY)
     out = BatchOutput(spark, f"{root}/result")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        for_batch(batch)
         out.write(batch.dropDuplicates(["partition", "offset"]), batch_id)
 
     _run_metric(sink, rows, write, restart=False)

@@ -36,6 +36,18 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def for_batch(batch):
+    """Apply the job settings to the session a micro-batch DataFrame runs in.
+
+    Structured Streaming plans each micro-batch in a cloned session whose
+    adaptive execution is off; the work inside ``foreachBatch`` is plain batch
+    work, so it gets the settings back (shuffle partitions coalesced to the
+    batch's size, skewed joins split).
+    """
+    configure(batch.sparkSession)
+    return batch
+
+
 def build_session(master: str | None = None, app_name: str = "tributary",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""

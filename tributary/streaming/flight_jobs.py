@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tributary.operators import metrics as m
 from tributary.operators import windows as win
 from tributary.sources.logs import distinct_positions
+from tributary.session import for_batch
 from tributary.streaming.ledger import BatchOutput
 
 PARTIAL_SCHEMA = T.StructType([
@@ -44,6 +45,7 @@ class DailyMaxJob:
         self.output = f"{r}/daily-max"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        for_batch(batch)
         flights = m.decode_flights(distinct_positions(batch))
         partial = win.daily_max(with_altitude(flights), "flight", "timestamp_verbose", "altitude")
         self.partials.write(partial, batch_id)

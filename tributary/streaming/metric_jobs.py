@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tributary.operators import metrics as m
 from tributary.operators import state
 from tributary.operators import windows as win
+from tributary.session import for_batch
 from tributary.streaming.ledger import BatchOutput, StopPoint
 
 ROW_SCHEMA = T.StructType([
@@ -82,12 +83,14 @@ class MetricJob:
     # -- per-batch work -------------------------------------------------------
     def print_rows(self, batch: DataFrame, batch_id: int) -> None:
         """Console output: every row as a line of the batch's log."""
+        for_batch(batch)
         rows = batch.dropDuplicates(["partition", "offset"])
         self._write(self.console, console_lines(rows), batch_id, "console")
         self._write(self.rows, rows.select(ROW_SCHEMA.fieldNames()), batch_id, "rows")
 
     def fanout(self, batch: DataFrame, batch_id: int) -> None:
         """Print, upsert by id and index every row of one batch."""
+        for_batch(batch)
         rows = batch.dropDuplicates(["partition", "offset"]).persist()
         try:
             self._write(self.console, console_lines(rows), batch_id, "console")
@@ -99,6 +102,7 @@ class MetricJob:
     def windowed(self, batch: DataFrame, batch_id: int) -> None:
         """Group the batch into tumbling windows of the log time, upsert and run the hook."""
         from tributary.streaming.hooks import BATCH_SUMMARY_SCHEMA, BatchSummary, batch_process
+        for_batch(batch)
         rows = batch.dropDuplicates(["partition", "offset"]).withColumn(
             "window_start", win.window_start(F.col("timestamp"), self.window_seconds or 10)).persist()
         try:
@@ -202,6 +206,7 @@ class MonotonicCounts:
         self.checkpoint = f"{r}/_checkpoint"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        for_batch(batch)
         rows = batch.dropDuplicates(["partition", "offset"])
         stamped = self.clock.stamp(rows, batch_id).select(STAMPED_SCHEMA.fieldNames()).persist()
         try:
