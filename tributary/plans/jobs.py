@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from tributary.operators import metrics as m
 from tributary.operators import windows as win
+from tributary.plans.cdc import once, valid
 from tributary.plans.common import job, run_dir, write_parquet
+from tributary.plans.metrics import metric_input
 from tributary.schemas import LOG_COLUMNS
 from tributary.session import for_batch, table_path
 from tributary.sources.logs import read_log, stream_log
 from tributary.streaming import hooks
-from tributary.streaming.ledger import StopPoint
-from tributary.streaming.metric_jobs import MetricJob, MonotonicCounts, run_to_end, sql_stream
+from tributary.streaming.flight_jobs import DailyMaxJob
+from tributary.streaming.ledger import BatchOutput, StopPoint
+from tributary.streaming.metric_jobs import MetricJob, MonotonicCounts, decoded_stream, run_to_end, sql_stream
 from tributary.streaming.replicate import Replication
 
 TOPIC = "test"
@@ -42,13 +45,17 @@ def replicate(spark: SparkSession, log_path: str, root: str,
     try:
         run_to_end(query)
     except Exception as e:  # the drill's stop arrives wrapped in a streaming failure
-        if stop_at is None or "StopPoint" not in str(e) and not isinstance(e, StopPoint):
+        if stop_at is None or not _is_drill_stop(e):
             raise
         rep.stop_at = None
         run_to_end(rep.start(_change_stream(spark, log_path, files_per_batch), available_now=True))
     return rep
 
 
+def _is_drill_stop(e: Exception) -> bool:
+    return isinstance(e, StopPoint) or StopPoint.__name__ in str(e)
+
+
 @job
 def job_cdc_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the change log; returns the wide-row table after the whole log."""
@@ -119,7 +126,7 @@ def _run_metric(job_: MetricJob, rows: DataFrame, handler, restart: bool) -> Non
     try:
         run_to_end(job_.start(rows, handler))
     except Exception as e:
-        if not restart or "StopPoint" not in str(e):
+        if not restart or not _is_drill_stop(e):
             raise
         run_to_end(job_.start(rows, handler))
 
@@ -145,7 +152,6 @@ def sql_over_stream(spark: SparkSession, data_dir: str, query: str = USER_QUERY)
     rows = sql_stream(_metric_stream(spark, data_dir), query)
     root = run_dir(spark, "sql_over_stream")
     sink = MetricJob(spark, root)
-    from tributary.streaming.ledger import BatchOutput
     out = BatchOutput(spark, f"{root}/result")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -165,7 +171,6 @@ def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded_stream_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tributary.streaming.metric_jobs import decoded_stream
     return decoded_stream(_metric_stream(spark, data_dir)).select(
         "partition", "offset", "id", "num", "ts", "timestampOp")
 
@@ -196,7 +201,6 @@ def job_metric_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def batch_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the example batch hook (set-up, per-batch rows, tear-down) over the metric rows."""
-    from tributary.plans.metrics import metric_input
     rows = metric_input(spark, data_dir).select("partition", "offset")
     return hooks.batch_process(rows, hooks.BatchSummary, hooks.BATCH_SUMMARY_SCHEMA)
 
@@ -204,7 +208,6 @@ def batch_process(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Example window code over every 20-second window of each log partition's valid changes."""
-    from tributary.plans.cdc import once, valid
     changes = once(valid(spark, data_dir).select("partition", "offset", "timestamp", "row_key", "op_type"))
     return hooks.window_summary(changes, seconds=20)
 
@@ -212,7 +215,6 @@ def window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def metric_window_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming count per 10-second event-time window with a 5-second watermark (append mode)."""
-    from tributary.streaming.ledger import BatchOutput
     counts = win.watermarked_counts(decoded_stream_rows(spark, data_dir), "timestampOp", seconds=10)
     root = run_dir(spark, "metric_window_counts_watermarked")
     out = BatchOutput(spark, f"{root}/counts")
@@ -235,7 +237,6 @@ def metric_window_counts_monotonic(spark: SparkSession, data_dir: str) -> DataFr
 @job
 def job_daily_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream flight messages; highest altitude text per flight and UTC day, published as JSON records."""
-    from tributary.streaming.flight_jobs import DailyMaxJob
     daily = DailyMaxJob(spark, run_dir(spark, "job_daily_max"))
     stream = stream_log(spark, table_path(data_dir, "flight_log"), None, max_files_per_trigger=FILES_PER_BATCH)
     run_to_end(daily.start(stream))
