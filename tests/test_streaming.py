@@ -89,6 +89,9 @@ def test_compaction_then_more_batches(spark, odd):
     assert sorted(rep.cells.committed()) == [0, 1, 2, 3]
     assert {(r.row_key, r.col): r.val for r in rep.wide_table().collect()} == wide
     assert {(r.doc_id, r.field): r.value for r in rep.documents().collect()} == docs
+    _, _, missing = _expect(odd)
+    orphans = sorted((r.partition, r.offset) for r in rep.reject_table().where("reason = 'document_missing'").collect())
+    assert orphans == sorted((p, o) for p, o, _, _ in missing)
 
 
 def test_event_clock_across_batches_equals_batch(spark, odd):
