@@ -82,6 +82,7 @@ def test_compaction_then_more_batches(spark, odd):
     root = tempfile.mkdtemp(prefix="rep-")
     rep = replicate(spark, first, root, files_per_batch=1)
     assert rep.compact() == 2
+    assert rep.compact() == 2          # nothing new: the snapshot stands
     for name in files:
         if name.startswith("003-"):
             os.link(f"{landed}/{name}", f"{first}/{name}")
