@@ -154,3 +154,16 @@ def test_positional_loader(spark):
                                   (4, ["k2", "Bo"])], "line_no long, fields array<string>")
     got = {(r.row_key, r.qualifier): r.value for r in roster.upsert_cells(roster.positional_cells(rows)).collect()}
     assert got == {("k1", "name"): "Ann", ("k1", "age"): "31", ("k2", "name"): "Bo"}
+
+
+def test_heavy_hitters_with_small_summaries(spark):
+    import random
+    from tributary.operators.heavy import heavy_hitters
+    rng = random.Random(3)
+    keys = ["hot"] * 300 + ["warm"] * 120 + [f"k{rng.randint(0, 400)}" for _ in range(600)]
+    rng.shuffle(keys)
+    df = spark.createDataFrame([(k,) for k in keys], "row_key string").repartition(4)
+    got = {r.row_key: r.share for r in heavy_hitters(df, "row_key", threshold=0.1, k=12).collect()}
+    total = len(keys)
+    counts = {k: keys.count(k) for k in set(keys)}
+    assert got == {k: n / total for k, n in counts.items() if n / total >= 0.1}

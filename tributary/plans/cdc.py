@@ -227,16 +227,12 @@ def cdc_hot_keys(spark: SparkSession, data_dir: str, top: int = HOT_KEYS) -> Dat
 def cdc_hot_keys_approx(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
     """Heavy-hitter row keys: share of all valid changes at least ``threshold``.
 
-    Counting is a partial aggregation (map-side combine), so a task holds one
-    counter per key it has seen and spills beyond memory; the total is a
-    single scalar.
+    Bounded memory: per-task Misra-Gries summaries find a provably small
+    candidate set, which is recounted exactly (see :mod:`tributary.operators.heavy`).
     """
-    changes = once(valid(spark, data_dir).select("partition", "offset", "row_key"))
-    counts = changes.groupBy("row_key").agg(F.count("*").alias("n")).cache()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    result = counts.where(F.col("n") >= F.lit(threshold * total)).select(
-        "row_key", (F.col("n") / F.lit(max(total, 1))).cast("double").alias("share"))
-    return result
+    from tributary.operators.heavy import heavy_hitters
+    keys = once(valid(spark, data_dir).select("partition", "offset", "row_key")).select("row_key").persist()
+    return heavy_hitters(keys, "row_key", threshold)
 
 
 @job
