@@ -2,12 +2,40 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.llm.jaccard import jaccard_components
-from tributary.plans.common import load
+from tributary.llm.mixing import mix_sources
+from tributary.llm.neighbours import nearest
+from tributary.llm.token_files import token_index, write_token_files
+from tributary.plans.common import load, run_dir
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents whose sets of 3-word shingles are at least 90% alike."""
     return jaccard_components(load(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words taken from each document for a mix of all sources, weighted 5, 2, 1 in turn."""
+    return mix_sources(load(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products with every other vector, for each hundredth vector."""
+    return nearest(load(spark, data_dir, "embeddings"), asks=F.col("id") % 100 == 0)
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as compressed token blocks and index it from the files."""
+    folder = run_dir(spark, "token-files")
+    write_token_files(load(spark, data_dir, "documents"), folder, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_index(spark, folder)
