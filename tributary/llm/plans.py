@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.jaccard import jaccard_components
 from tributary.llm.mixing import mix_sources
 from tributary.llm.neighbours import nearest
 from tributary.llm.token_files import token_index, write_token_files
+from tributary.llm.toxicity import score_toxicity, train_model
 from tributary.plans.common import load, run_dir
 
+#: Score from which a document counts as toxic.
+TOXIC = 0.3
+
 
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
@@ -39,3 +43,16 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_dir(spark, "token-files")
     write_token_files(load(spark, data_dir, "documents"), folder, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return token_index(spark, folder)
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """The quarter of documents whose labels no model learns from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels that are not held out."""
+    docs = load(spark, data_dir, "documents")
+    model = train_model(docs, load(spark, data_dir, "labels").filter(~held_out()))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
