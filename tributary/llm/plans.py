@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tributary.llm.jaccard import jaccard_components
 from tributary.llm.mixing import mix_sources
 from tributary.llm.neighbours import nearest
+from tributary.llm.pieces import segment_summary
+from tributary.llm.quality import judge
 from tributary.llm.token_files import token_index, write_token_files
 from tributary.llm.toxicity import score_toxicity, train_model
 from tributary.plans.common import load, run_dir
@@ -23,6 +25,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def vocabulary(name: str) -> bytes:
+    """The content of a vocabulary file."""
+    with open(tokenizer_file(name), "rb") as file:
+        return file.read()
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents whose sets of 3-word shingles are at least 90% alike."""
     return jaccard_components(load(spark, data_dir, "documents"), width=3, percent=90)
@@ -56,3 +64,15 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_model(docs, load(spark, data_dir, "labels").filter(~held_out()))
     return score_toxicity(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def segmented_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best SentencePiece segmentations of every document, checked by decoding."""
+    return segment_summary(load(spark, data_dir, "documents"), vocabulary("piece_bpe_32k.model"), n=4)
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality verdict of every document by base rules and a learned decision list."""
+    labels = load(spark, data_dir, "labels").filter(~held_out())
+    return judge(load(spark, data_dir, "documents"), labels).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
