@@ -32,7 +32,7 @@ def test_statistics(spark):
 def test_rules_hold_on_new_texts(spark):
     """Texts made up for the test: bad ones are full of symbols or of very long words."""
     rng, rows = random.Random(2), []
-    for i in range(900):
+    for i in range(2700):
         words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(rng.randint(60, 200))]
         kind = rng.choices(["good", "symbols", "long"], [6, 1, 1])[0]
         if kind == "symbols":
@@ -41,8 +41,8 @@ def test_rules_hold_on_new_texts(spark):
             words = [w * 4 for w in words]
         rows.append((i, " ".join(words), int(kind == "good")))
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    got = judge(table.drop("quality"), table.drop("text").filter("doc_id < 600"))
-    new = got.join(table.select("doc_id", "quality"), "doc_id").filter("doc_id >= 600")
+    got = judge(table.drop("quality"), table.drop("text").filter("doc_id < 2400"))
+    new = got.join(table.select("doc_id", "quality"), "doc_id").filter("doc_id >= 2400")
     assert new.filter(F.col("kept") != (F.col("quality") == 1)).count() <= 6
 
 

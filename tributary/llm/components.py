@@ -41,7 +41,7 @@ def components(edges: DataFrame) -> DataFrame:
                         .filter("a > b").distinct(), f"{folder}/pass-0")
     state, n = None, 0
     while True:
-        seen = now.agg(F.count("*"), F.sum("b"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        seen = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if seen == state or not seen[0]:
             return now.select(F.col("a").alias("id"), F.col("b").alias("component"))
         state, n = seen, n + 1
