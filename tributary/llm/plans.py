@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tributary.llm.jaccard import jaccard_components
 from tributary.llm.mixing import mix_sources
 from tributary.llm.neighbours import nearest
+from tributary.llm.lines import drop_duplicate_lines
+from tributary.llm.personal import find_personal
 from tributary.llm.pieces import segment_summary
 from tributary.llm.quality import judge
 from tributary.llm.token_files import token_index, write_token_files
@@ -76,3 +78,13 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = load(spark, data_dir, "labels").filter(~held_out())
     return judge(load(spark, data_dir, "documents"), labels).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one of the corpus."""
+    return drop_duplicate_lines(load(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    return find_personal(load(spark, data_dir, "documents"))

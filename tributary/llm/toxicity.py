@@ -32,7 +32,7 @@ WINDOW_WORDS = 6
 CHANCE, MOST = 3, 6
 SEGMENT = 5
 #: Log-likelihood ratio from which a segment marks toxic texts.
-MARK = 40
+MARK = 24
 #: How much larger a share of toxic than of ordinary texts must hold a marking word or segment.
 TIMES = 20
 TOXIC_BYTES, ORDINARY_BYTES = 4096, 8192
@@ -182,12 +182,13 @@ def _score(model: Model):
     return run
 
 
-def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id, text, score`` of every row; ``score`` is the chance that the text is toxic.
+def score_toxicity(docs: DataFrame, model: Model, keep: Sequence[str] = ("doc_id", "text")) -> DataFrame:
+    """The ``keep`` columns (``text`` among them) of every row, and ``score``.
 
-    Whole texts are scored.  Null and empty texts get the score of a text without
-    any toxic window.
+    ``score`` is the chance that the text is toxic; a kept column of that name is
+    replaced.  Whole texts are scored.  Null and empty texts get the score of a text
+    without any toxic window.
     """
     prepare(docs.sparkSession)
-    schema = of_columns(docs, "doc_id", "text").select("*", F.lit(0.0).alias("score")).schema
-    return of_columns(docs, "doc_id", "text").mapInArrow(_score(model), schema)
+    kept = of_columns(docs, *[name for name in keep if name != "score"])
+    return kept.mapInArrow(_score(model), kept.select("*", F.lit(0.0).alias("score")).schema)
