@@ -29,12 +29,13 @@ from tributary.llm.text import chunks, of_columns, prepare, spans
 
 WINDOW_WORDS = 6
 #: Bytes of a window saved by the toxic dictionary that count as chance, and that count at most.
-CHANCE, MOST = 3, 6
+CHANCE, MOST = 1, 6
 SEGMENT = 5
-#: Log-likelihood ratio from which a segment marks toxic texts.
-MARK = 24
+#: Log-likelihood ratio from which a segment marks toxic texts, also as a share of the greatest.
+MARK, MARK_SHARE = 24, 1 / 30
 #: How much larger a share of toxic than of ordinary texts must hold a marking word or segment.
 TIMES = 20
+LEVEL = 5
 TOXIC_BYTES, ORDINARY_BYTES = 4096, 8192
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -56,7 +57,7 @@ class Meter:
 
     def __init__(self, toxic: bytes, ordinary: bytes):
         self.by_class = [zstandard.ZstdCompressor(
-            level=3, dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+            level=LEVEL, dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
             write_content_size=False, write_checksum=False, write_dict_id=False) for content in (toxic, ordinary)]
 
     def savings(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -110,8 +111,10 @@ class Statistics:
 def train_dictionaries(seen: Statistics) -> tuple[bytes, bytes]:
     """Contents of the toxic and the ordinary dictionary."""
     n, words, segments = seen.n, seen.words, seen.segments
-    marks = {s for s, k in segments[0].items()
-             if k / n[0] > TIMES * segments[1][s] / n[1] and _ratio(k, segments[1][s], *n) >= MARK}
+    ratios = {s: _ratio(k, segments[1][s], *n) for s, k in segments[0].items()
+              if k / n[0] > TIMES * segments[1][s] / n[1]}
+    least = max(MARK, MARK_SHARE * max(ratios.values(), default=0))
+    marks = {s for s, ratio in ratios.items() if ratio >= least}
 
     def content(listed: Iterator[str], room: int) -> bytes:
         kept = []
@@ -126,7 +129,9 @@ def train_dictionaries(seen: Statistics) -> tuple[bytes, bytes]:
               if k / n[0] > TIMES * words[1][w] / n[1] and any(w[i:i + SEGMENT] in marks for i in range(len(w) - SEGMENT + 1))]
     common = [w for w, _ in sorted(words[1].items(), key=lambda x: (-x[1], x[0])) if len(w) > 3]
     special, shared = content(iter(marked), TOXIC_BYTES), content(iter(common), ORDINARY_BYTES)
-    return shared + special, content(iter(common[shared.count(b" "):]), len(special)) + shared
+    # What both share lies at the same place in both, so it costs the same.
+    filler = content(iter(common[shared.count(b" "):]), len(special))
+    return special + shared, filler.ljust(len(special)) + shared
 
 
 def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
