@@ -177,17 +177,17 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     sets = write_parquet(docs.mapInArrow(
         _features(width, percent),
         "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"), f"{folder}/sets")
-    full = sets.filter("n_shingles > 0")
-    first = write_parquet(full.groupBy("n_shingles", "print_a", "print_b").agg(F.min("doc_id").alias("first_id")),
-                          f"{folder}/first")
-    alone = full.join(first.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    postings = alone.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
-    members = write_parquet(regions.share_keys(postings), f"{folder}/members")
-    weights = sets.groupBy(F.col("doc_id").alias("id")).agg(F.max("n_shingles").alias("weight"))
-    tiles = regions.tiles(members.join(weights, "id"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(members.select("id").distinct(), "id", "left_semi")
+    first = write_parquet(sets.filter("n_shingles > 0").groupBy("n_shingles", "print_a", "print_b")
+                          .agg(F.min("doc_id").alias("id")), f"{folder}/first")
+    # Keys meet by set fingerprint, so that exact copies count once there.
+    met = regions.share_keys(sets.select(F.col("print_a").alias("id"), F.explode("keys").alias("key")))
+    members = write_parquet(met.join(first.select(
+        F.col("print_a").alias("id"), F.col("id").alias("doc_id"), F.col("n_shingles").alias("weight")), "id")
+        .select("pivot", F.col("doc_id").alias("id"), "weight"), f"{folder}/members")
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(members.filter("weight > 0"), "id", "left_semi")
+    tiles = regions.tiles(members)
     linked = components(regions.solve(tiles, texts, _link_sets(width, percent)))
-    merged = first.join(linked.withColumnRenamed("id", "first_id"), "first_id", "left").select(
-        "n_shingles", "print_a", "print_b", F.coalesce("component", "first_id").alias("component_id"))
+    merged = first.join(linked, "id", "left").select(
+        "n_shingles", "print_a", "print_b", F.coalesce("component", "id").alias("component_id"))
     return (sets.drop("keys").join(merged, ["n_shingles", "print_a", "print_b"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

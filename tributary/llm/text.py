@@ -40,8 +40,15 @@ class Words(NamedTuple):
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Bound the bytes of each Arrow batch, so that long texts fit the workers."""
+    """Settings of the corpus jobs.
+
+    Arrow batches are bounded by bytes, so that long texts fit the workers.  Joins
+    that keep a part of the texts test a Bloom filter (of fixed greatest size)
+    before the shuffle, so that the other texts are not moved.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "1MB")
+    spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold", "1GB")
     return spark
 
 
