@@ -4,12 +4,12 @@ The Jaccard distance is a metric, but unrelated texts all lie at distance 1 from
 each other, so distances to a few sampled pivots cannot tell them apart.  The
 pivots are therefore found from the sets themselves:
 
-1. The shingle space is cut by hash into slots, a few more than two linked sets
-   of that size can differ in.  So two linked sets agree wholly in some slot, and
-   the smallest document with a slot's content is a pivot for all that share it.
+1. All shingles have one order, from rare to frequent.  A set that is close enough to
+   another one shares with it a shingle among its first few: so many as a linked set
+   may lack, and one more.  The smallest document with a shingle in that window is a
+   pivot for all others that have it there.
 2. A document joins the region of each of its pivots.  Boundary documents are so
-   replicated to every region in which a partner may lie, and also to the next
-   size class when a partner may be that much larger.
+   replicated to every region in which a partner may lie.
 3. Inside a region, documents are ordered by distance to one of them.  By the
    triangle inequality, only those within the link distance on that order are
    compared.  Regions above a size limit are first cut into pairs of blocks.
@@ -31,19 +31,10 @@ from tributary.llm.components import components
 from tributary.llm.text import chunks, mix, of_columns, prepare, words
 from tributary.plans.common import run_dir, write_parquet
 
-#: Ratio between the bounds of neighbouring size classes.
-CLASS_GROWTH = 1.4
-
-
-def _size_classes() -> np.ndarray:
-    """Smallest set size of each class."""
-    low = [1]
-    while low[-1] < 1 << 40:
-        low.append(max(low[-1] + 1, int(low[-1] * CLASS_GROWTH)))
-    return np.array(low, dtype=np.int64)
-
-
-SIZE_CLASSES = _size_classes()
+#: Counters that tell frequent shingles from others; shingles share them by hash.
+COUNTERS = 1 << 18
+#: Partial tables of counters that reach the driver.
+PARTIAL_TABLES = 8
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,34 +61,48 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     return row[keep], value[keep]
 
 
-def _slot_keys(row: np.ndarray, value: np.ndarray, count: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(row, key)``: hashes of each set's content per slot, for its own and the next size class."""
-    largest = np.searchsorted(SIZE_CLASSES, count * 100 // percent, side="right") - 1
-    own = np.searchsorted(SIZE_CLASSES, count, side="right") - 1
-    out = []
-    for extra in range(int((largest - own).max(initial=0)) + 1):
-        level = own + extra
-        top = SIZE_CLASSES[np.minimum(level + 1, len(SIZE_CLASSES) - 1)] - 1
-        # |A - B| + |B - A| <= (1 - s) / (1 + s) * (|A| + |B|) for similarity s.
-        differ = 2 * top * (100 - percent) // (100 + percent)
-        # Two slots more than differences: two slots agree, so sets that agree
-        # in empty slots only have two of them each.
-        slots = np.where((count > 0) & (differ > 0) & (level <= largest), differ + 2, 0)
-        base = np.cumsum(slots) - slots
-        use = slots[row] > 0
-        at = base[row[use]] + ((value[use] >> np.uint64(16)) % np.maximum(slots[row[use]], 1).astype(np.uint64)).astype(np.int64)
-        content = np.zeros(int(slots.sum()), dtype=np.uint64)
-        np.add.at(content, at, mix(value[use]))
-        owner = np.repeat(np.arange(len(count)), slots)
-        slot = np.arange(len(content)) - base[owner]
-        empty = content == 0
-        wanted = ~empty | (np.bincount(owner[empty], minlength=len(count)) > 1)[owner]
-        key = mix(content + mix((level[owner] << 40 | slot).astype(np.uint64)))
-        out.append((owner[wanted], key[wanted]))
-    return np.concatenate([r for r, _ in out]), np.concatenate([k for _, k in out])
-
-
-def _features(width: int, percent: int):
+def _counter(value: np.ndarray) -> np.ndarray:
+    return (value >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
+
+
+def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
+    """How many documents hold the shingles of each counter, over all documents."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, some = np.zeros(COUNTERS, dtype=np.int64), 0
+        for batch in batches:
+            for _, data, offsets in chunks(batch["text"]):
+                total += np.bincount(_counter(shingle_sets(data, offsets, width)[1]), minlength=COUNTERS)
+                some = some * 31 + len(data)
+        yield pa.record_batch({"part": pa.array([some % PARTIAL_TABLES], pa.int32()), "counts": [total.tobytes()]})
+
+    def add(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for table in tables:
+            for counts in table["counts"]:
+                total += np.frombuffer(counts.as_py(), dtype=np.int64)
+        yield pa.record_batch({"part": pa.array([0], pa.int32()), "counts": [total.tobytes()]})
+
+    schema = "part int, counts binary"
+    rows = docs.select("text").mapInArrow(count, schema).repartition(PARTIAL_TABLES, "part").mapInArrow(add, schema).collect()
+    return sum((np.frombuffer(r["counts"], dtype=np.int64) for r in rows), np.zeros(COUNTERS, dtype=np.int64))
+
+
+def _ranks(counts: np.ndarray) -> np.ndarray:
+    """Coarse ranks of the counters: 0 for usual counts, rising with each doubling beyond."""
+    usual = max(float(np.median(counts)), 1.0)
+    return np.maximum(np.log2(np.maximum(counts, 1) / usual) * 4, 0).astype(np.uint8)
+
+
+def _window_keys(row: np.ndarray, value: np.ndarray, count: np.ndarray, percent: int, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(row, shingle)`` of the rarest shingles of each set, one more than a linked set may lack."""
+    order = np.lexsort((value, rank[_counter(value)], row))
+    row, value = row[order], value[order]
+    place = np.arange(len(row)) - (np.cumsum(count) - count)[row]
+    kept = place <= (count - -(-count * percent // 100))[row]
+    return row[kept], value[kept]
+
+
+def _features(width: int, percent: int, rank: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in chunks(batch["text"]):
@@ -107,13 +112,12 @@ def _features(width: int, percent: int):
                 prints = np.zeros((2, n), dtype=np.uint64)
                 np.add.at(prints[0], row, mix(value))
                 np.add.at(prints[1], row, mix(value ^ np.uint64(0xD6E8FEB86659FD93)))
-                owner, key = _slot_keys(row, value, count, percent)
-                order = np.argsort(owner, kind="stable")
+                owner, key = _window_keys(row, value, count, percent, rank)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))]).astype(np.int32)
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"].slice(first, n), "n_shingles": pa.array(count, pa.int64()),
                     "print_a": prints[0].view(np.int64), "print_b": prints[1].view(np.int64),
-                    "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(key[order].view(np.int64)))})
+                    "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(key.view(np.int64)))})
     return run
 
 
@@ -175,7 +179,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     folder = run_dir(spark, "jaccard")
     docs = of_columns(docs, "doc_id", "text").select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
     sets = write_parquet(docs.mapInArrow(
-        _features(width, percent),
+        _features(width, percent, _ranks(shingle_counts(docs, width))),
         "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"), f"{folder}/sets")
     first = write_parquet(sets.filter("n_shingles > 0").groupBy("n_shingles", "print_a", "print_b")
                           .agg(F.min("doc_id").alias("id")), f"{folder}/first")
