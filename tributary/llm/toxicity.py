@@ -162,7 +162,7 @@ def fit(texts: Sequence[str], toxic: Sequence[bool]) -> Model:
     return Model(*train_dictionaries(counted[0].add(counted[1])), bias, slope)
 
 
-def train_model(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> Model:
+def train_model(docs: DataFrame, labels: DataFrame, sample: int = 5_000) -> Model:
     """Fit on at most ``sample`` labelled rows, chosen by a hash of the id.
 
     Reads ``doc_id`` and ``text`` of ``docs``, and ``doc_id`` and ``toxic`` (0 or 1) of
