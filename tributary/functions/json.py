@@ -44,12 +44,26 @@ def braced_object(text: Column) -> Column:
     return core.startswith("{") & core.endswith("}")
 
 
+def parse_whole(text: Column) -> Column:
+    """A variant array of the text's JSON value and a mark made from the text, or null.
+
+    Spark's parser stops after the first value, so text after it would go
+    unnoticed.  Read the value at ``$[0]``, and only where :func:`read_whole` holds.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.xxhash64(text).cast("string"), F.lit('"]')))
+
+
+def read_whole(parsed: Column, text: Column) -> Column:
+    """Whether the :func:`parse_whole` result of a text holds one value and nothing else."""
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == F.xxhash64(text).cast("string"), F.lit(False))
+
+
 def parses_as_object(text: Column) -> Column:
     """True when a string is one JSON object (no repeated field names, no trailing text)."""
     return (
         text.isNotNull()
         & F.coalesce(braced_object(text), F.lit(False))
-        & F.try_parse_json(text).isNotNull()
+        & read_whole(parse_whole(text), text)
     )
 
 
@@ -58,4 +72,4 @@ def strict_long(text: Column) -> Column:
 
     Fractions, exponents, blanks and values beyond the long range give null.
     """
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))

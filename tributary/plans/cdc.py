@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tributary.operators.feed import distinct_changes
 from tributary.operators import cdc, state
 from tributary.operators import windows as win
 from tributary.plans.common import job, load, run_dir, write_json, write_parquet, write_text
@@ -318,3 +319,9 @@ def cdc_wide_state_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.groupBy("row_key").agg(
         F.map_from_entries(F.collect_list(F.struct("col", "val"))).alias("cells"),
         F.count("*").alias("n_cells"))
+
+
+@job
+def cdc_feed_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published change feed with each source change once."""
+    return distinct_changes(load(spark, data_dir, "feed_log"))

@@ -22,29 +22,10 @@ from tributary.schemas import LOG, LOG_COLUMNS, POSITION
 LATEST = -1
 
 
-def read_log(spark: SparkSession, path: str, topic: str | None = None, spread: bool = True) -> DataFrame:
-    """Read a landed log table, optionally only one topic (pushed to the scan).
-
-    Decoding is CPU-heavy, so a log that lands in fewer scan partitions than
-    the cluster has cores (a small table in one file) is spread round-robin
-    first; a large log already scans in many splits and is left as it is.
-    """
+def read_log(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
+    """Read a landed log, optionally one topic of it (the filter reaches the scan)."""
     df = spark.read.schema(LOG).parquet(path)
-    if topic is not None:
-        df = df.where(F.col("topic") == topic)
-    return spread_across_cores(df) if spread else df
-
-
-def spread_across_cores(df: DataFrame) -> DataFrame:
-    """Repartition a log to the default parallelism only when it has fewer partitions.
-
-    The spread hashes on the record position, so a later de-duplication of
-    redelivered copies finds its input already clustered and adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "partition", "offset")
-    return df
+    return df if topic is None else df.where(F.col("topic") == topic)
 
 
 def stream_log(spark: SparkSession, path: str, topic: str | None = None,
