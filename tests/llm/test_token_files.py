@@ -13,7 +13,7 @@ from tributary.llm.token_files import read_token_files, token_index, write_token
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-@pytest.mark.parametrize("n", [0, 1, 511, 512, 513, 300_000])
+@pytest.mark.parametrize("n", [0, 1, 2047, 2048, 2049, 300_000])
 def test_coder_round_trip(n):
     rng = np.random.default_rng(n)
     tokens = np.minimum(rng.zipf(1.3, n), 999).astype(np.uint32)
@@ -25,13 +25,15 @@ def test_coder_round_trip(n):
     assert len(states) == -(-n // span)
 
 
-@pytest.mark.parametrize("block_ids,kept", [(1 << 18, 200_000), (50, 5)])
-def test_files_hold_the_tokenizers_ids(spark, tmp_path, monkeypatch, block_ids, kept):
+@pytest.mark.parametrize("block_ids,segment_ids,kept", [(1 << 18, 1 << 22, 200_000), (50, 120, 5)])
+def test_files_hold_the_tokenizers_ids(spark, tmp_path, monkeypatch, block_ids, segment_ids, kept):
     monkeypatch.setattr(token_files, "BLOCK_IDS", block_ids)
+    monkeypatch.setattr(token_files, "SEGMENT_IDS", segment_ids)
     monkeypatch.setattr(token_files, "KEPT_WORDS", kept)
     texts = ["", None, "Hello, World's  end", "ΑΣ ΣΑΣ. café café ́x", "a b　c\x1cd\x85e", "x" * 5000,
-             "<|endoftext|> <|start of text|> y", "it's 12 3.5 \n\t ok" * 400, " \n", "İI ǅ ß\x00z", "日本語 テキスト"]
-    rows = [(7 * i % 11, t, "x") for i, t in enumerate(texts)] + [(3, "again", "x"), (None, "no id", "x")]
+             "<|endoftext|> <|start of text|> y", "it's 12 3.5 \n\t ok" * 400, " \n", "İI ǅ ß\x00z", "日本語 テキスト",
+             "a.b's,'ll x,\u0301y e\u0301, Don't!! q<|ENDOFTEXT|>.'s", "end.", ", start"]
+    rows = [(9 * i % 14, t, "x") for i, t in enumerate(texts)] + [(3, "again", "x"), (None, "no id", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, part string")
     write_token_files(docs, str(tmp_path / "set"), TOKENIZER, end_id=2)
     tokenizer = Tokenizer.from_file(TOKENIZER)

@@ -1,6 +1,6 @@
 """Static range asymmetric numeral coding of token ids, in interleaved lanes.
 
-One frequency table serves all blocks.  Inside a block, token ``i`` belongs to lane
+Blocks share a frequency table.  Inside a block, token ``i`` belongs to lane
 ``i % LANES``; all lanes advance together as numpy vectors.  A lane's state stays in
 ``[2**31, 2**63)`` and moves 32-bit words in and out, at most one per token.
 
@@ -12,23 +12,22 @@ from __future__ import annotations
 
 import numpy as np
 
-LANES = 512
-CHECK_STEPS = 256
+LANES = 2048
+CHECK_STEPS = 64
 #: Frequencies of the table sum up to two to this power.
 TABLE_BITS = 20
 _LOW, _WORD = np.uint64(1 << 31), np.uint64(32)
 
 
 def frequency_table(counts: np.ndarray) -> np.ndarray:
-    """Scale token counts to sum up to ``2**TABLE_BITS``, each at least 1."""
-    if len(counts) > 1 << (TABLE_BITS - 1):
+    """Scale token counts to sum up to ``2**TABLE_BITS``, each that occurs at least 1."""
+    table, seen = np.zeros(len(counts), dtype=np.int64), np.flatnonzero(counts)
+    if len(seen) > 1 << (TABLE_BITS - 1):
         raise ValueError("too many distinct token ids for the table")
-    room = (1 << TABLE_BITS) - len(counts)
-    share = counts.astype(np.float64) / max(counts.sum(), 1) * room
-    table = np.floor(share).astype(np.int64) + 1
-    left = (1 << TABLE_BITS) - int(table.sum())
-    table[np.argsort(np.floor(share) - share, kind="stable")[:min(left, len(table))]] += 1
-    table[np.argmax(table)] += (1 << TABLE_BITS) - int(table.sum())
+    if len(seen):
+        table[seen] = 1 + counts[seen] * ((1 << TABLE_BITS) - len(seen)) // counts.sum()
+        # What rounding leaves goes to the most frequent token.
+        table[np.argmax(counts)] += (1 << TABLE_BITS) - int(table.sum())
     return table.astype(np.uint32)
 
 
