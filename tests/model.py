@@ -161,7 +161,7 @@ def enrich(changes):
     out = {}
     for c in changes:
         row = rows.setdefault(c["row_key"], {})
-        row.update({k: v for k, v in written(c).items() if k not in LINEAGE})
+        row.update({k: v for k, v in written(c).items() if k not in LINEAGE and k != "op_time"})
         obj = dict(row)
         obj.update(lineage(c))
         for f, v in obj.items():

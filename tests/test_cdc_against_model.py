@@ -125,7 +125,7 @@ def test_small_chunks_equal_model(spark, odd, width):
     changes = model.valid(recs)
     valid = cdc.once(cdc.valid(spark, odd))
     got = {(r.partition, r.offset, r.field): r.value
-           for r in state.lookup_enrich(valid, chunk_width=width).collect()}
+           for r in state.lookup_enrich(valid, chunk_width=width).where("field != 'op_time'").collect()}
     assert got == model.enrich(changes)
     got = {(r.partition, r.offset, r.field): r.value
            for r in state.flatten_carry(valid, chunk_width=width).collect()}

@@ -58,6 +58,6 @@ def test_random_sequences(spark, seq, seed, parts):
     got_missing = sorted((r.partition, r.offset) for r in state.document_missing(actions, chunk_width=3).collect())
     assert got_missing == sorted((p, o) for p, o, _, _ in missing)
     assert {(r.partition, r.offset, r.field): r.value
-            for r in state.lookup_enrich(once, chunk_width=3).collect()} == model.enrich(want_changes)
+            for r in state.lookup_enrich(once, chunk_width=3).where("field != 'op_time'").collect()} == model.enrich(want_changes)
     assert {(r.partition, r.offset, r.field): r.value
             for r in state.flatten_carry(once, chunk_width=3).collect()} == model.carry(want_changes)

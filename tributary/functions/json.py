@@ -2,40 +2,44 @@
 
 Spark's JSON readers turn an unquoted number into its *normalized* text
 (``1.50`` becomes ``1.5``, ``1e3`` becomes ``1000.0``).  Change images must keep
-the producer's literal text, so :func:`quote_bare_numbers` rewrites a document
-so that every bare number becomes a JSON string holding its exact digits.  It
-only runs on the rare records that contain a bare number in value position;
-everything else takes the plain path.
+the producer's literal text, so :func:`mark_numbers` turns every bare number into a
+marked JSON string, and :func:`unmark_numbers` takes the marks out of what was read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A JSON token: a string (escapes allowed; possessive quantifiers keep the Java
 # regex engine from recursing on long texts), a number, a literal or punctuation.
 _TOKEN = r'("(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+\-]*|true|false|null|[{}\[\]:,])'
-# A bare number in value position: after a colon, before a delimiter.  Inside
-# ordinary strings (times such as 20:58:55) this does not match, so most
-# records skip the tokenizer.
-_BARE_NUMBER_HINT = r':\s*-?[0-9][0-9.eE+\-]*\s*[,}\]]'
+# What precedes and follows a bare number.  Texts in which this does not occur have
+# no number to mark; where it occurs inside a string, the tokenizer finds none.
+_BARE_NUMBER_HINT = r'[:\[,]\s*-?[0-9][0-9.eE+\-]*\s*[,}\]]'
+_NUMBER = r"-?[0-9][0-9.eE+\-]*"
 
 
 def has_bare_number(text: Column) -> Column:
-    """True when a JSON text may hold an unquoted number in value position."""
+    """True when a JSON text may hold an unquoted number."""
     return text.rlike(_BARE_NUMBER_HINT)
 
 
-def quote_bare_numbers(text: Column) -> Column:
-    """Return ``text`` with every bare JSON number turned into a quoted string."""
+def mark_numbers(text: Column) -> Column:
+    """Return ``text`` with every bare JSON number as a string of a mark and its exact digits."""
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 1)
-    quoted = F.transform(
-        tokens,
-        lambda t: F.when(t.rlike(r"^-?[0-9]"), F.concat(F.lit('"'), t, F.lit('"'))).otherwise(t),
-    )
-    rewritten = F.array_join(quoted, "")
-    return F.when(text.rlike(_BARE_NUMBER_HINT), rewritten).otherwise(text)
+    marked = F.transform(tokens, lambda t: F.when(t.rlike(r"^-?[0-9]"), F.concat(F.lit('"\\u0001'), t, F.lit('"'))).otherwise(t))
+    return F.when(has_bare_number(text), F.array_join(marked, "")).otherwise(text)
+
+
+def unmark_numbers(value: Column, kind: T.DataType, marked: Column) -> Column:
+    """A text, or a map of texts, read from :func:`mark_numbers` output, with plain numbers again."""
+    def plain(text: Column) -> Column:
+        whole = F.regexp_replace(text, rf"^\x01({_NUMBER})\z", "$1")
+        return F.regexp_replace(whole, rf'"\\u0001({_NUMBER})"', "$1")
+    clean = F.transform_values(value, lambda _, v: plain(v)) if isinstance(kind, T.MapType) else plain(value)
+    return F.when(marked, clean).otherwise(value)
 
 
 def braced_object(text: Column) -> Column:

@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.json import braced_object, has_bare_number, parse_whole, quote_bare_numbers, read_whole
+from tributary.functions.json import braced_object, has_bare_number, mark_numbers, parse_whole, read_whole, unmark_numbers
 from tributary.functions.plan import evaluate_once
 from tributary.functions.text import DELETE_FLAG, NULL_SENTINEL, null_sentinel
 from tributary.schemas import ENVELOPE, POSITION
@@ -97,25 +97,22 @@ def decode(log: DataFrame, keys: str | Sequence[str] = DEFAULT_KEYS, keep_raw: b
     # 1. Validate: one parse into a variant (syntax, truncation, repeated names).
     shaped = F.coalesce(F.is_valid_utf8(raw) & braced_object(text), F.lit(False))
     parsed = evaluate_once(log, [*passed, "value"],
-                           _variant=F.when(shaped, parse_whole(text)),
-                           _bare=F.coalesce(has_bare_number(text), F.lit(False)))
-    # 2. Read the envelope from that variant; only records holding a bare number
-    #    are parsed again, from text whose numbers were quoted (exact digits).
+                           _variant=F.when(shaped, parse_whole(text)))
+    # 2. Read the envelope of whole records, with every number marked as text so that
+    #    it keeps its exact digits.
     v = F.col("_variant")
-    from_variant = F.struct(*[F.try_variant_get(v, f"$[0].{f.name}", f.dataType.simpleString()).alias(f.name)
-                              for f in ENVELOPE.fields])
-    exact = F.from_json(quote_bare_numbers(text), ENVELOPE)
     d = evaluate_once(
         parsed, ["topic", "partition", "offset", "timestamp", "key",
                  *(["raw_key", "raw_value"] if keep_raw else [])],
         _tombstone=raw.isNull(),
         _ok=read_whole(v, text),
-        _env=F.when(read_whole(v, text), F.when(F.col("_bare"), exact).otherwise(from_variant)),
+        _env=F.when(read_whole(v, text), F.from_json(mark_numbers(text), ENVELOPE)),
+        _marked=F.coalesce(has_bare_number(text), F.lit(False)),
     )
     d = d.select(
         "topic", "partition", "offset", "timestamp", "key",
         *(["raw_key", "raw_value"] if keep_raw else []),
-        *[F.col(f"_env.{f.name}").alias(f.name) for f in ENVELOPE.fields],
+        *[unmark_numbers(F.col(f"_env.{f.name}"), f.dataType, F.col("_marked")).alias(f.name) for f in ENVELOPE.fields],
         "_tombstone", "_ok",
     )
     image = image_of(F.col("op_type"), F.col("before"), F.col("after"))
@@ -191,8 +188,7 @@ def lineage_map(clock: Column | None = None, include_time: bool = True) -> Colum
 
 def flat_object(cells: Column, clock: Column | None = None, include_time: bool = True) -> Column:
     """Written cells followed by lineage fields, which replace same-named cells."""
-    names = LINEAGE_FIELDS if include_time else LINEAGE_FIELDS[:-1]
-    kept = F.map_filter(cells, lambda k, _v: ~k.isin(*names))
+    kept = F.map_filter(cells, lambda k, _v: ~k.isin(*LINEAGE_FIELDS))
     return F.map_concat(kept, lineage_map(clock, include_time))
 
 

@@ -198,15 +198,14 @@ def lookup_enrich(changes: DataFrame, chunk_width: int = DEFAULT_CHUNK) -> DataF
 
     Rows: ``partition, offset, field, value`` -- the row's cells after applying
     every change up to and including this one, plus the lineage fields
-    ``op_topic, op_key, op_offset, op_partition`` which replace same-named cells.
+    ``op_topic, op_key, op_offset, op_partition, op_time``, which replace same-named cells.
     """
-    lineage_names = cdc.LINEAGE_FIELDS[:-1]
-    writes = cells(changes).where(~F.col("col").isin(*lineage_names)).select(
+    writes = cells(changes).where(~F.col("col").isin(*cdc.LINEAGE_FIELDS)).select(
         "row_key", F.col("col").alias("field"), F.col("val").alias("value"), "partition", "offset")
     events = changes.select("row_key", "partition", "offset")
     row = _as_of(events, writes, ["row_key"], chunk_width).select("partition", "offset", "field", "value")
     lineage = changes.select("partition", "offset",
-                             F.explode(cdc.lineage_map(include_time=False)).alias("field", "value"))
+                             F.explode(cdc.lineage_map()).alias("field", "value"))
     return row.unionByName(lineage)
 
 

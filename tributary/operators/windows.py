@@ -99,9 +99,11 @@ def watermarked_counts(rows: DataFrame, event_ms: str = "timestampOp", seconds:
 
     In append mode a window is emitted once the watermark passes its end;
     records older than the watermark are dropped, as the stream engine does.
+    Copies of a record (same ``partition`` and ``offset``) count once.
     """
     timed = (rows.where(F.col(event_ms).isNotNull())
              .withColumn("event_time", F.timestamp_millis(F.col(event_ms)))
-             .withWatermark("event_time", f"{lag_ms} milliseconds"))
+             .withWatermark("event_time", f"{lag_ms} milliseconds")
+             .dropDuplicates(["partition", "offset", "event_time"]))
     return timed.groupBy(F.window("event_time", f"{seconds} seconds")).agg(F.count("*").alias("n")).select(
         F.col("window.start").alias("window_start"), "n")

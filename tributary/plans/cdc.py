@@ -92,7 +92,8 @@ def cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def cdc_flatten_carry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat feed with one object reused per partition and 20-second window."""
-    return state.flatten_carry(once(valid(spark, data_dir)), window_seconds=20)
+    changes = write_parquet(once(valid(spark, data_dir)), f"{run_dir(spark, 'cdc_flatten_carry')}/changes")
+    return state.flatten_carry(changes, window_seconds=20)
 
 
 @job
@@ -174,8 +175,10 @@ def cdc_doc_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def cdc_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each change with its key's whole row as of that change, plus lineage."""
-    return state.lookup_enrich(once(valid(spark, data_dir)))
+    """Write each change with its key's whole row as of that change, plus lineage; returned without op_time."""
+    out = run_dir(spark, "cdc_lookup_enrich")
+    changes = write_parquet(once(valid(spark, data_dir)), f"{out}/changes")
+    return write_parquet(state.lookup_enrich(changes), f"{out}/enriched").where("field != 'op_time'")
 
 
 def _first_part(changes: DataFrame, log: DataFrame) -> DataFrame:

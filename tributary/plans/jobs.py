@@ -190,11 +190,12 @@ def job_metric_fanout_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def job_metric_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incremented rows in 10-second windows, upserted per window with a per-batch hook."""
+    """Incremented rows in 10-second windows; each is upserted and passed to a hook as a whole."""
     rows = sql_stream(_metric_stream(spark, data_dir),
                       m.INCREMENT_SQL.replace("FROM", ", timestamp FROM").format(view="metrics"))
     job_ = MetricJob(spark, run_dir(spark, "job_metric_windowed"), window_seconds=10)
     _run_metric(job_, rows, job_.windowed, restart=False)
+    job_.finish_windows()
     return job_.upserted()
 
 

@@ -27,6 +27,9 @@ ROW_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("num", T.LongType()),
     T.StructField("ts", T.StringType()), T.StructField("timestampOp", T.LongType()),
 ])
+#: Rows of incomplete windows, and up to which time (in microseconds) windows were handed on.
+HELD_SCHEMA = T.StructType([*ROW_SCHEMA.fields, T.StructField("timestamp", T.TimestampType()),
+                            T.StructField("closed", T.LongType())])
 DOC_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("body", T.StringType()),
@@ -51,14 +54,17 @@ def console_lines(rows: DataFrame) -> DataFrame:
 
 @dataclass
 class MetricJob:
-    """Outputs of a metric streaming job under ``root``."""
+    """Outputs of a metric streaming job under ``root``.
+
+    ``hook`` is the code that :meth:`windowed` runs on each window, with the schema of its result.
+    """
 
     spark: SparkSession
     root: str
     index_fields: str = "id,num"
     window_seconds: int | None = None
     stop_at: tuple[int, str] | None = None
-    hook: object | None = None
+    hook: tuple | None = None
     outputs: dict = field(default_factory=dict)
 
     def __post_init__(self):
@@ -68,7 +74,7 @@ class MetricJob:
         self.cells = BatchOutput(self.spark, f"{r}/test/info/rows", ROW_SCHEMA)
         self.docs = BatchOutput(self.spark, f"{r}/test_index", DOC_SCHEMA)
         self.hooks = BatchOutput(self.spark, f"{r}/hook")
-        self.windows = BatchOutput(self.spark, f"{r}/windows")
+        self.held = BatchOutput(self.spark, f"{r}/held", HELD_SCHEMA)
         self.checkpoint = f"{r}/_checkpoint"
 
     def _written(self, batch_id: int, name: str) -> None:
@@ -100,23 +106,52 @@ class MetricJob:
             rows.unpersist()
 
     def windowed(self, batch: DataFrame, batch_id: int) -> None:
-        """Group the batch into tumbling windows of the log time, upsert and run the hook."""
-        from tributary.streaming.hooks import BATCH_SUMMARY_SCHEMA, BatchSummary, batch_process
+        """Upsert each tumbling window of the log time and run the hook on it, once it is complete.
+
+        A window is complete when every log partition has reached its end.  Rows of
+        incomplete windows are held back for the next batch; rows (mostly redelivered
+        copies) that arrive after their window was handed on are upserted only.
+        """
         for_batch(batch)
-        rows = batch.dropDuplicates(["partition", "offset"]).withColumn(
-            "window_start", win.window_start(F.col("timestamp"), self.window_seconds or 10)).persist()
+        end = self._window_end()
+        earlier = [b for b in self.held.committed() if b < batch_id]
+        held = self.held.read(upto=max(earlier), after=max(earlier) - 1).drop("batch_id") if earlier else None
+        last = held.agg(F.max("closed")).first()[0] if earlier else None
+        rows = batch.select(HELD_SCHEMA.fieldNames()[:-1])
+        late = rows.where(end <= F.lit(last)) if last is not None else rows.limit(0)
+        rows = rows.where(end > F.lit(last)) if last is not None else rows
+        if held is not None:
+            rows = rows.unionByName(held.drop("closed"))
+        rows = rows.dropDuplicates(["partition", "offset"]).persist()
         try:
-            # The batch's windows, each with its size and positions.
-            self._write(self.windows, win.collect_global(rows, self.window_seconds or 10), batch_id, "windows")
-            self._write(self.cells, rows.select(ROW_SCHEMA.fieldNames()), batch_id, "cells")
-            # The per-window hook: windows are the grouping key of the hook's input.
-            per_window = rows.repartition("window_start").sortWithinPartitions("window_start", "offset")
-            summary = batch_process(per_window.select("partition", "offset"), self.hook or BatchSummary,
-                                    BATCH_SUMMARY_SCHEMA)
-            self._write(self.hooks, summary, batch_id, "hook")
+            reached = rows.groupBy("partition").agg(F.max(F.unix_micros("timestamp")).alias("t")).agg(F.min("t")).first()[0]
+            closed = max(t for t in (last, reached, 0) if t is not None)
+            self._hand_on(rows.where(end <= closed), late, batch_id)
+            self._write(self.held, rows.where(end > closed).withColumn("closed", F.lit(closed).cast("long")), batch_id, "held")
         finally:
             rows.unpersist()
 
+    def finish_windows(self) -> None:
+        """Hand on the windows still held when the log has ended; the job isn't resumed after that."""
+        done = self.held.committed()
+        if done:
+            last = max(done)
+            rows = self.held.read(upto=last, after=last - 1).drop("batch_id", "closed")
+            self._hand_on(rows, rows.limit(0), last + 1)
+
+    def _window_end(self):
+        """End of a row's window in microseconds."""
+        return F.unix_micros(win.window_start(F.col("timestamp"), self.window_seconds or 10)) + F.lit(
+            (self.window_seconds or 10) * 1_000_000)
+
+    def _hand_on(self, complete: DataFrame, late: DataFrame, batch_id: int) -> None:
+        from tributary.streaming.hooks import WINDOW_SIZE_SCHEMA, window_apply, window_size
+        names = ROW_SCHEMA.fieldNames()
+        self._write(self.cells, complete.select(names).unionByName(late.select(names)), batch_id, "cells")
+        windows = complete.withColumn("window_start", win.window_start(F.col("timestamp"), self.window_seconds or 10))
+        code, schema = self.hook or (window_size, WINDOW_SIZE_SCHEMA)
+        self._write(self.hooks, window_apply(windows, ["window_start"], code, schema), batch_id, "hook")
+
     # -- running ---------------------------------------------------------------
     def start(self, rows: DataFrame, handler, available_now: bool = True,
               trigger_seconds: int = 10) -> StreamingQuery:
