@@ -7,13 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.llm.codes import compress_vectors, fingerprint, with_label_error
 from tributary.llm.jaccard import jaccard_components
+from tributary.llm.languages import identify_languages, train_languages
 from tributary.llm.mixing import mix_sources
 from tributary.llm.neighbours import nearest
 from tributary.llm.lines import drop_duplicate_lines
 from tributary.llm.personal import find_personal
 from tributary.llm.pieces import segment_summary
 from tributary.llm.quality import judge
+from tributary.llm.ranked import build_index, search
 from tributary.llm.token_files import token_index, write_token_files
 from tributary.llm.toxicity import score_toxicity, train_model
 from tributary.plans.common import load, run_dir
@@ -88,3 +91,24 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of personal data in every document."""
     return find_personal(load(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code for every vector, with its error and the codebooks' fingerprint."""
+    codes, books = compress_vectors(load(spark, data_dir, "embeddings"), parts=16, entries=64, rounds=2)
+    return with_label_error(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(fingerprint(books)).alias("codebooks_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from those that are not held out (a third is)."""
+    docs = load(spark, data_dir, "documents")
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return identify_languages(docs, train_languages(docs.filter(~held))).select(
+        "doc_id", held.alias("held_out"), "lang_pred", "score", "certain")
+
+
+def matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = build_index(load(spark, data_dir, "documents"), run_dir(spark, "index"))
+    return search(index, load(spark, data_dir, "benchmark"), k=10)
