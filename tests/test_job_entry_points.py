@@ -22,10 +22,9 @@ def test_restart_job_equals_wide_state(spark, odd, expected):
 
 
 def test_fanout_counts_every_output(spark, odd, expected):
-    changes, _ = expected
+    changes, wide = expected
     rows = {(r.batch_id, r.output): r.rows for r in jobs.multi_sink_fanout(spark, odd).collect()}
-    cells = sum(len(model.written(c)) for c in changes)
-    assert rows[(0, "cells")] == cells
+    assert rows[(0, "cells")] == len(wide)          # folded before they are written
     assert rows[(0, "feed")] == len(changes)
     rejects = len(cdc.cdc_rejects(spark, odd).collect()) + len(cdc.cdc_document_missing(spark, odd).collect())
     assert rows[(0, "rejects")] == rejects

@@ -1,8 +1,10 @@
 """Streaming jobs: any split into micro-batches and any restart give the batch result."""
 
+import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import read_rows
@@ -11,6 +13,7 @@ from tributary.plans import cdc
 from tributary.plans.jobs import replicate
 from tributary.schemas import LOG
 from tributary.sources.logs import read_log
+from tributary.streaming.replicate import ReplicationConfig
 
 
 def _landed(spark, data_dir, parts, copies=False):
@@ -41,58 +44,85 @@ def _expect(data_dir):
     return model.wide_state(changes), docs, missing
 
 
-def test_split_batches_with_redelivery_equal_batch(spark, odd):
+def _feed(rep):
+    """The published feed, without the publishing time."""
+    rows = [(r.src_partition, r.src_offset, r.key, {k: v for k, v in json.loads(r.value).items() if k != "op_time"})
+            for r in rep.feed_table().collect()]
+    return sorted(rows, key=lambda r: r[:2])
+
+
+def _rejects(rep):
+    return sorted((r.partition, r.offset, r.reason) for r in rep.reject_table().collect())
+
+
+@pytest.fixture(scope="module")
+def whole(spark, odd):
+    """All outputs of the log replicated as a single batch."""
+    return replicate(spark, os.path.join(odd, "change_log.parquet"), tempfile.mkdtemp(prefix="rep-"))
+
+
+def _same_outputs(rep, whole, odd):
     wide, docs, missing = _expect(odd)
-    landed = _landed(spark, odd, 4, copies=True)
-    rep = replicate(spark, landed, tempfile.mkdtemp(prefix="rep-"), files_per_batch=1)
-    assert len(rep.cells.committed()) == 4
     assert {(r.row_key, r.col): r.val for r in rep.wide_table().collect()} == wide
     assert {(r.doc_id, r.field): r.value for r in rep.documents().collect()} == docs
-    rejected = rep.reject_table()
-    orphans = sorted((r.partition, r.offset) for r in rejected.where("reason = 'document_missing'").collect())
-    assert orphans == sorted((p, o) for p, o, _, _ in missing)
-    decode_rejects = {(r.partition, r.offset): r.reason for r in cdc.cdc_rejects(spark, odd).collect()}
-    got = {(r.partition, r.offset): r.reason for r in rejected.where("reason <> 'document_missing'").collect()}
-    assert got == decode_rejects
-    feed = rep.feed_table().dropDuplicates(["src_partition", "src_offset"])
-    assert feed.count() == len(model.valid(model.records(read_rows(odd, "change_log"))))
-
-
-def test_restart_between_writes_equals_uninterrupted(spark, odd):
-    wide, docs, _ = _expect(odd)
+    assert _rejects(rep) == _rejects(whole)
+    assert _feed(rep) == _feed(whole)
+
+
+def test_one_batch_equals_the_model(spark, odd, whole):
+    _, _, missing = _expect(odd)
+    _same_outputs(whole, whole, odd)
+    decode_rejects = [(r.partition, r.offset, r.reason) for r in cdc.cdc_rejects(spark, odd).collect()]
+    assert _rejects(whole) == sorted(decode_rejects + [(p, o, "document_missing") for p, o, _, _ in missing])
+    assert len(_feed(whole)) == len(model.valid(model.records(read_rows(odd, "change_log"))))
+
+
+def test_batches_with_redelivery_equal_one_batch(spark, odd, whole):
+    rep = replicate(spark, _landed(spark, odd, 4, copies=True), tempfile.mkdtemp(prefix="rep-"), files_per_batch=1)
+    assert len(rep.cells.batches.committed()) == 4
+    _same_outputs(rep, whole, odd)
+
+
+def test_files_in_any_order_equal_one_batch(spark, odd, whole):
+    """The log's second half lands first, with folds saved after every other batch."""
+    landed, shuffled = _landed(spark, odd, 4), tempfile.mkdtemp(prefix="landed-shuffled-")
+    for name in os.listdir(landed):
+        os.link(f"{landed}/{name}", f"{shuffled}/{name}")
+        stamp = {"000": 4e8, "001": 3e8, "002": 1e8, "003": 2e8}[name[:3]]
+        os.utime(f"{shuffled}/{name}", (stamp, stamp))
+    rep = replicate(spark, shuffled, tempfile.mkdtemp(prefix="rep-"), ReplicationConfig(save_every=2), files_per_batch=1)
+    assert sorted(rep.cells.saved.committed()) == [1, 3]
+    first = rep.feed.batch(0).agg(F.min("src_offset")).first()[0]
+    assert first > rep.feed.batch(3).agg(F.min("src_offset")).first()[0]
+    _same_outputs(rep, whole, odd)
+
+
+def test_restart_between_writes_equals_uninterrupted(spark, odd, whole):
     landed = _landed(spark, odd, 3)
-    for stop in [(0, "rejects"), (1, "cells"), (2, "docs")]:
+    for stop in [(0, "rejects"), (1, "cells"), (2, "feed")]:
         rep = replicate(spark, landed, tempfile.mkdtemp(prefix="rep-"), stop_at=stop, files_per_batch=1)
-        assert {(r.row_key, r.col): r.val for r in rep.wide_table().collect()} == wide
-        assert {(r.doc_id, r.field): r.value for r in rep.documents().collect()} == docs
-        for out in (rep.rejects, rep.cells, rep.docs, rep.inserted, rep.feed):
+        _same_outputs(rep, whole, odd)
+        for out in (rep.rejects, rep.cells.batches, rep.docs.batches, rep.inserted.batches, rep.feed):
             assert sorted(out.committed()) == [0, 1, 2]
-        rej = rep.reject_table()
-        assert rej.count() == rej.dropDuplicates(["partition", "offset"]).count()
 
 
-def test_compaction_then_more_batches(spark, odd):
-    wide, docs, _ = _expect(odd)
+def test_saved_folds_and_more_batches(spark, odd, whole):
+    """A save that broke off leaves an attempt without its mark, and the next one isn't disturbed."""
     landed = _landed(spark, odd, 4)
-    files = sorted(os.listdir(landed))
-    first = tempfile.mkdtemp(prefix="landed-first-")
-    for name in files:
+    first, root = tempfile.mkdtemp(prefix="landed-first-"), tempfile.mkdtemp(prefix="rep-")
+    for name in os.listdir(landed):
         if not name.startswith("003-"):
             os.link(f"{landed}/{name}", f"{first}/{name}")
-    root = tempfile.mkdtemp(prefix="rep-")
     rep = replicate(spark, first, root, files_per_batch=1)
-    assert rep.compact() == 2
-    assert rep.compact() == 2          # nothing new: the snapshot stands
-    for name in files:
+    os.makedirs(f"{rep.cells.saved.path}/batch_id=2/attempt=broken")
+    rep.save(2)
+    rep.save(2)          # nothing new: the saved folds stand
+    for name in os.listdir(landed):
         if name.startswith("003-"):
             os.link(f"{landed}/{name}", f"{first}/{name}")
     rep = replicate(spark, first, root, files_per_batch=1)
-    assert sorted(rep.cells.committed()) == [0, 1, 2, 3]
-    assert {(r.row_key, r.col): r.val for r in rep.wide_table().collect()} == wide
-    assert {(r.doc_id, r.field): r.value for r in rep.documents().collect()} == docs
-    _, _, missing = _expect(odd)
-    orphans = sorted((r.partition, r.offset) for r in rep.reject_table().where("reason = 'document_missing'").collect())
-    assert orphans == sorted((p, o) for p, o, _, _ in missing)
+    assert sorted(rep.cells.batches.committed()) == [0, 1, 2, 3]
+    _same_outputs(rep, whole, odd)
 
 
 def test_event_clock_across_batches_equals_batch(spark, odd):
@@ -114,7 +144,7 @@ def test_event_clock_across_batches_equals_batch(spark, odd):
     rows = sql_stream(stream_log(spark, flat, max_files_per_trigger=1), m.INCREMENT_SQL.format(view="metrics"))
     counter = MonotonicCounts(spark, tempfile.mkdtemp(prefix="mono-"))
     counter.start(rows).awaitTermination()
-    assert sorted(counter.stamped.committed()) == [0, 1, 2]
+    assert sorted(counter.totals.batches.committed()) == [0, 1, 2]
     got = sorted(tuple(r) for r in counter.counts().collect())
     want = sorted(tuple(r) for r in pm.metric_window_counts_monotonic(spark, odd).collect())
     assert got == want

@@ -47,6 +47,11 @@ def fold_cells(cell_rows: DataFrame) -> DataFrame:
         F.col("w.partition").alias("last_partition"), F.col("w.offset").alias("last_offset"))
 
 
+def fold_cell_writes(cell_rows: DataFrame) -> DataFrame:
+    """The fold of :func:`fold_cells` in the columns of the writes, so that it folds again."""
+    return fold_cells(cell_rows).withColumnsRenamed({"last_partition": "partition", "last_offset": "offset"})
+
+
 def wide_state(changes: DataFrame) -> DataFrame:
     """The wide-row table: one row per (row_key, col) with its last value."""
     return fold_cells(cells(changes)).select("row_key", "col", "val")
@@ -99,6 +104,23 @@ def document_missing(actions: DataFrame, prior_inserts: DataFrame | None = None,
                          F.lit("document_missing").alias("reason"))
 
 
+def first_inserts(inserts: DataFrame) -> DataFrame:
+    """Position of each document's first insert: ``doc_id, partition, offset``; folds again."""
+    first = F.min(F.struct("offset", "partition")).alias("_first")
+    return inserts.groupBy("doc_id").agg(first).select("doc_id", "_first.partition", "_first.offset")
+
+
+def never_inserted(requests: DataFrame, inserts: DataFrame) -> DataFrame:
+    """Those of ``requests`` before which their document has no insert.
+
+    ``inserts`` holds each document's first insert (:func:`first_inserts`).  Positions
+    decide, so it doesn't matter in which order the two arrived.
+    """
+    first = inserts.select(F.col("doc_id").alias("_doc"), F.struct("offset", "partition").alias("_first"))
+    late = F.col("_first").isNull() | (F.col("_first") > F.struct("offset", "partition"))
+    return requests.join(first, F.col("doc_id") == F.col("_doc"), "left").where(late).drop("_doc", "_first")
+
+
 def doc_writes(actions: DataFrame, fields: str | Sequence[str] = cdc.DEFAULT_INDEX_FIELDS) -> DataFrame:
     """Field writes of index requests, with an insert's replacement made explicit.
 
@@ -148,7 +170,11 @@ def fold_doc_writes(writes: DataFrame) -> DataFrame:
 
 def doc_state_from_writes(writes: DataFrame) -> DataFrame:
     """Fold field writes (see :func:`doc_writes`) into the existing documents."""
-    folded = fold_doc_writes(writes)
+    return existing_documents(fold_doc_writes(writes))
+
+
+def existing_documents(folded: DataFrame) -> DataFrame:
+    """Fields of the documents that exist, from folded field writes."""
     # At most one row per document field here, so this window is small per key.
     exists = F.max((F.col("op_type") == "I").cast("int")).over(Window.partitionBy("doc_id"))
     return (folded.withColumn("_exists", exists)
@@ -246,3 +272,25 @@ def keyed_upsert(rows: DataFrame, key: str, columns: Sequence[str],
     keyed = rows.where(F.col(key).isNotNull())
     out = keyed.groupBy(key).agg(*aggs)
     return out.select(*[c for c in columns])
+
+
+def upsert_writes(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The non-null values that rows write under ``key``, each as ``(offset, partition, value)``."""
+    written = [F.when(F.col(c).isNotNull(), F.struct("offset", "partition", F.col(c).alias("value"))).alias(c)
+               for c in columns if c != key]
+    return rows.where(F.col(key).isNotNull()).select(key, *written)
+
+
+def fold_upserts(writes: DataFrame) -> DataFrame:
+    """Last write per key (the first column) and column, in the shape of the writes themselves.
+
+    The position leads each struct, so the greatest struct is the last value that isn't null.
+    """
+    key, *columns = writes.columns
+    return writes.groupBy(key).agg(*[F.max(c).alias(c) for c in columns])
+
+
+def upserted_rows(folded: DataFrame) -> DataFrame:
+    """Plain rows of a folded upsert table."""
+    key, *columns = folded.columns
+    return folded.select(key, *[F.col(f"{c}.value").alias(c) for c in columns])

@@ -15,40 +15,34 @@ from pyspark.sql import functions as F
 from tributary.operators import metrics as m
 from tributary.operators import windows as win
 from tributary.plans.cdc import once, valid
-from tributary.plans.common import job, run_dir, write_parquet
+from tributary.plans.common import job, run_dir
 from tributary.plans.metrics import metric_input
-from tributary.schemas import LOG_COLUMNS
 from tributary.session import for_batch, table_path
-from tributary.sources.logs import read_log, stream_log
+from tributary.sources.logs import log_partitions, read_log, stream_log
 from tributary.streaming import hooks
 from tributary.streaming.flight_jobs import DailyMaxJob
 from tributary.streaming.ledger import BatchOutput, StopPoint
 from tributary.streaming.metric_jobs import MetricJob, MonotonicCounts, decoded_stream, run_to_end, sql_stream
-from tributary.streaming.replicate import Replication
+from tributary.streaming.replicate import Replication, ReplicationConfig
 
-TOPIC = "test"
 #: Upper bound of landed files per micro-batch: keeps each batch (and anything
 #: derived from one batch) bounded while a backlog drains.
 FILES_PER_BATCH = 1000
 USER_QUERY = "SELECT partition, offset, id, num FROM metrics WHERE num > 1000"
 
 
-def _change_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    return stream_log(spark, path, TOPIC, max_files_per_trigger=files_per_batch)
-
-
-def replicate(spark: SparkSession, log_path: str, root: str,
+def replicate(spark: SparkSession, log_path: str, root: str, config: ReplicationConfig = ReplicationConfig(),
               stop_at: tuple[int, str] | None = None, files_per_batch: int = FILES_PER_BATCH) -> Replication:
     """Run the replication job over a log folder to its end (restarting once after a drill stop)."""
-    rep = Replication(spark, root, stop_at=stop_at)
-    query = rep.start(_change_stream(spark, log_path, files_per_batch), available_now=True)
+    rep = Replication(spark, root, config, stop_at=stop_at)
+    changes = stream_log(spark, log_path, config.topic, max_files_per_trigger=files_per_batch)
     try:
-        run_to_end(query)
+        run_to_end(rep.start(changes, available_now=True))
     except Exception as e:  # the drill's stop arrives wrapped in a streaming failure
         if stop_at is None or not _is_drill_stop(e):
             raise
         rep.stop_at = None
-        run_to_end(rep.start(_change_stream(spark, log_path, files_per_batch), available_now=True))
+        run_to_end(rep.start(changes, available_now=True))
     return rep
 
 
@@ -74,12 +68,9 @@ def job_cdc_replicate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def job_cdc_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every replication output from the whole log as one batch; returns the documents."""
-    root = run_dir(spark, "job_cdc_backfill")
-    rep = Replication(spark, root)
-    log = read_log(spark, table_path(data_dir, "change_log"), TOPIC).select(*LOG_COLUMNS)
-    rep.process_batch(log, 0)
-    write_parquet(rep.wide_table(), f"{root}/snapshot/wide")
-    return write_parquet(rep.documents(), f"{root}/snapshot/documents")
+    rep = Replication(spark, run_dir(spark, "job_cdc_backfill"))
+    rep.process_batch(read_log(spark, table_path(data_dir, "change_log"), rep.config.topic), 0)
+    return rep.documents()
 
 
 @job
@@ -87,7 +78,7 @@ def multi_sink_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows written to each output per micro-batch of the replication stream."""
     rep = replicate(spark, table_path(data_dir, "change_log"), run_dir(spark, "multi_sink_fanout"))
     parts = []
-    for name, out in [("rejects", rep.rejects), ("cells", rep.cells), ("docs", rep.docs), ("feed", rep.feed)]:
+    for name, out in [("rejects", rep.rejects), ("cells", rep.cells.batches), ("docs", rep.docs.batches), ("feed", rep.feed)]:
         parts.append(out.read().groupBy("batch_id").agg(F.count("*").alias("rows"))
                      .withColumn("output", F.lit(name)))
     result = parts[0]
@@ -184,19 +175,26 @@ def job_metric_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def job_metric_fanout_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fan-out stopped after its upsert write and restarted; returns the upserted table."""
-    fan = _metric_fanout(spark, data_dir, run_dir(spark, "job_metric_fanout_restart"), stop_at=(0, "cells"))
+    fan = _metric_fanout(spark, data_dir, run_dir(spark, "job_metric_fanout_restart"), stop_at=(0, "table"))
     return fan.upserted()
 
 
+def metric_windows(spark: SparkSession, log_path: str, root: str, code: hooks.WindowCode = hooks.window_size,
+                   schema: str = hooks.WINDOW_SIZE_SCHEMA, files_per_batch: int = FILES_PER_BATCH) -> MetricJob:
+    """Upsert the incremented rows of a metric log window by window and run ``code`` on each window."""
+    rows = sql_stream(stream_log(spark, log_path, max_files_per_trigger=files_per_batch),
+                      m.INCREMENT_SQL.replace("FROM", ", timestamp FROM").format(view="metrics"))
+    windows = MetricJob(spark, root, hook=(code, schema), partitions=log_partitions(spark, log_path))
+    if windows.partitions:
+        run_to_end(windows.start(rows, windows.windowed))
+        windows.finish_windows()
+    return windows
+
+
 @job
 def job_metric_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremented rows in 10-second windows; each is upserted and passed to a hook as a whole."""
-    rows = sql_stream(_metric_stream(spark, data_dir),
-                      m.INCREMENT_SQL.replace("FROM", ", timestamp FROM").format(view="metrics"))
-    job_ = MetricJob(spark, run_dir(spark, "job_metric_windowed"), window_seconds=10)
-    _run_metric(job_, rows, job_.windowed, restart=False)
-    job_.finish_windows()
-    return job_.upserted()
+    return metric_windows(spark, table_path(data_dir, "metric_log"), run_dir(spark, "job_metric_windowed")).upserted()
 
 
 @job

@@ -58,6 +58,11 @@ def _folder_and_filter(spark: SparkSession, path: str) -> tuple[str, str | None]
     return path, None
 
 
+def log_partitions(spark: SparkSession, path: str, topic: str | None = None) -> list[int]:
+    """Partitions that a landed log holds records of (one narrow column is read)."""
+    return sorted(r["partition"] for r in read_log(spark, path, topic).select("partition").distinct().collect())
+
+
 def distinct_positions(log: DataFrame) -> DataFrame:
     """Keep one copy of each redelivered record (same topic, partition, offset)."""
     return log.dropDuplicates(POSITION)

@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
 class StopPoint(RuntimeError):
     """Raised by a restart drill to stop a job between two of its writes."""
 
@@ -57,11 +60,20 @@ class BatchOutput:
                 found[b] = folder
         return found
 
-    def has(self, batch_id: int) -> bool:
-        """Whether ``batch_id`` has a committed attempt (lists that batch only)."""
+    def _attempt(self, batch_id: int) -> str | None:
+        """Committed attempt folder of one batch (lists that batch only)."""
         jvm, fs = self._fs()
         found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id={batch_id}/attempt=*/_SUCCESS"))
-        return bool(found) and len(found) > 0
+        return min((st.getPath().getParent().toString() for st in found or []), default=None)
+
+    def has(self, batch_id: int) -> bool:
+        """Whether ``batch_id`` has a committed attempt."""
+        return self._attempt(batch_id) is not None
+
+    def batch(self, batch_id: int) -> DataFrame | None:
+        """The rows of one committed batch, if there is one; other batches aren't looked at."""
+        folder = self._attempt(batch_id)
+        return None if folder is None else self.spark.read.format(self.fmt).load(folder)
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Write one batch unless it is already committed; return whether it wrote."""
@@ -86,27 +98,40 @@ class BatchOutput:
         return df.drop("attempt") if "attempt" in df.columns else df
 
 
-class Snapshots:
-    """Saved folds of a batch output: ``upto=N`` folders, each covering batches ``<= N``.
+class Folded:
+    """A table that is a fold of all micro-batches, cheap to read at any age.
 
-    A snapshot is written once into a new folder and never replaced; the state
-    is the latest committed snapshot plus the batches after it.
+    ``fold`` reduces rows to one per key and keeps their columns.  Folding folded rows
+    again, in any grouping, must give the same as folding all rows at once.  Every
+    batch is folded before it is written.  :meth:`save` keeps the fold of all batches so
+    far, and later reads take the latest saved fold and only the batches after it.
+    Saved folds are batch outputs too, so a crash while saving one leaves nothing behind
+    that a retry would trip over.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def latest(self) -> tuple[int | None, DataFrame | None]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(conf)
-        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/upto=*/_SUCCESS")) or []
-        ups = sorted(int(re.search(r"upto=(\d+)/_SUCCESS$", st.getPath().toString()).group(1)) for st in found)
-        if not ups:
-            return None, None
-        return ups[-1], self.spark.read.parquet(f"{self.path}/upto={ups[-1]}")
-
-    def save(self, df: DataFrame, upto: int) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.path}/upto={upto}")
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame]):
+        self.batches = BatchOutput(spark, f"{path}/batches", schema)
+        self.saved = BatchOutput(spark, f"{path}/saved", schema)
+        self.fold = fold
+
+    def write(self, rows: DataFrame, batch_id: int) -> bool:
+        return self.batches.write(self.fold(rows), batch_id)
+
+    def parts(self, before: int | None = None) -> list[DataFrame]:
+        """The latest saved fold and the later batches, each only if there is one."""
+        upto = max((b for b in self.saved.committed() if before is None or b < before), default=None)
+        saved = [] if upto is None else [self.saved.read(upto=upto, after=upto - 1).drop("batch_id")]
+        later = any((before is None or b < before) and (upto is None or b > upto) for b in self.batches.committed())
+        return [*saved, self.batches.read(before=before, after=upto).drop("batch_id")] if later else saved
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table after all batches, or after those before ``before``."""
+        parts = self.parts(before)
+        if not parts:
+            return self.batches.read(before=-1).drop("batch_id")
+        return self.fold(reduce(DataFrame.unionByName, parts))
+
+    def save(self, upto: int) -> None:
+        """Save the fold of all batches up to ``upto``, unless that is done."""
+        if not self.saved.has(upto):
+            self.saved.write(self.read(before=upto + 1), upto)
