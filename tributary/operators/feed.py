@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.json import braced_object, parse_whole, read_whole
 from tributary.functions.plan import evaluate_once
+from tributary.operators.scan import offset_chunk, running_count
 
 ORIGIN = ("op_topic", "op_partition", "op_offset")
 
@@ -30,3 +31,17 @@ def distinct_changes(feed: DataFrame) -> DataFrame:
     origin = [F.try_element_at("record", F.lit(name)).alias(name) for name in ORIGIN]
     return (rows.filter("flat").select("partition", "offset", "record", *origin).dropna(subset=list(ORIGIN))
             .groupBy(*ORIGIN).agg(F.min_by("record", F.struct("offset", "partition")).alias("record")))
+
+
+def published_records(feed: DataFrame) -> DataFrame:
+    """The published feed as a consumer reads it, each record with its place.
+
+    ``feed`` has ``key, value, src_partition, src_offset`` and the ``batch_id`` that
+    published it; batches follow each other, and each is laid out by source offset.
+    ``record`` holds the published fields but for the publishing time, and ``place`` is the
+    record's place, from 1, among those of its key and source partition.
+    """
+    record = F.map_filter(F.from_json("value", "map<string,string>"), lambda name, _: name != "op_time")
+    rows = feed.select("src_partition", "src_offset", "key", record.alias("record"), "batch_id")
+    return running_count(rows, ["key", "src_partition"], ["src_offset"], "place",
+                         F.struct("batch_id", offset_chunk("src_offset"))).drop("batch_id")

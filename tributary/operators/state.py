@@ -256,6 +256,29 @@ def flatten_carry(changes: DataFrame, window_seconds: int = 20,
     return out.select("partition", "offset", "field", "value")
 
 
+def cell_history(changes: DataFrame, chunk_width: int = DEFAULT_CHUNK) -> DataFrame:
+    """Every period in which a cell held one value, with the changes that began and ended it.
+
+    A period is an unbroken run of equal writes of one (row key, column).  Rows:
+    ``row_key, col, from_partition, from_offset, val, from_ts, to_partition, to_offset,
+    to_ts``; the ``to`` columns are null for the current period, and times are the
+    changes' ``op_ts``.  Copies of a change write the same value, so they end no period.
+    """
+    chunk, cell = offset_chunk("offset", chunk_width), ["row_key", "col"]
+    writes = changes.select("row_key", "partition", "offset", "op_ts", F.explode(
+        cdc.written_cells(F.col("image"), F.col("op_type"))).alias("col", "val"))
+    writes = running_last(writes.withColumn("_val", F.struct("val")), cell, ["offset", "partition"], "_val", "_before",
+                          chunk, inclusive=False)
+    begins = writes.where(F.col("_before").isNull() | ~F.col("_before.val").eqNullSafe(F.col("val"))).drop("_val", "_before")
+    # The next period's first write is the last one before this in reverse order.
+    begins = (begins.withColumn("_at", F.struct("partition", "offset", "op_ts"))
+              .withColumn("_back", -F.col("offset")).withColumn("_back_partition", -F.col("partition")))
+    periods = running_last(begins, cell, ["_back", "_back_partition"], "_at", "_next", -chunk, inclusive=False)
+    return periods.select(
+        *cell, F.col("partition").alias("from_partition"), F.col("offset").alias("from_offset"), "val", F.col("op_ts").alias("from_ts"),
+        F.col("_next.partition").alias("to_partition"), F.col("_next.offset").alias("to_offset"), F.col("_next.op_ts").alias("to_ts"))
+
+
 # --------------------------------------------------------------------------
 # Keyed upsert of typed rows
 

@@ -211,6 +211,12 @@ def cdc_wide_state_at_commit(spark: SparkSession, data_dir: str, group: str = "t
     return state.wide_state(upto.drop("start"))
 
 
+@job
+def job_cdc_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of the wide-row table: every value each cell has held, and from when to when."""
+    return write_parquet(state.cell_history(valid(spark, data_dir)), f"{run_dir(spark, 'job_cdc_history')}/{TABLE}/history")
+
+
 # -- monitoring -----------------------------------------------------------
 
 def _hour(ts) -> F.Column:

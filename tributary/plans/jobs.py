@@ -9,6 +9,9 @@ restarts it on the same checkpoint; the outputs must equal an uninterrupted run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from tributary.streaming import hooks
 from tributary.streaming.flight_jobs import DailyMaxJob
 from tributary.streaming.ledger import BatchOutput, StopPoint
 from tributary.streaming.metric_jobs import MetricJob, MonotonicCounts, decoded_stream, run_to_end, sql_stream
+from tributary.streaming.mirror import FeedMirror
 from tributary.streaming.replicate import Replication, ReplicationConfig
 
 #: Upper bound of landed files per micro-batch: keeps each batch (and anything
@@ -57,6 +61,40 @@ def job_cdc_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.wide_table()
 
 
+#: The current ledger and its history, side by side.
+TOPICS = (
+    ReplicationConfig(),
+    ReplicationConfig(topic="test_his", table="test_his", index="test_his_index", index_fields="seq_no,status,amount",
+                      output_topic="my-topic-his"),
+)
+
+
+@job
+def job_cdc_replicate_topics(spark: SparkSession, data_dir: str, configs: Sequence[ReplicationConfig] = TOPICS) -> DataFrame:
+    """Replicate several topics at once, each under its own settings; returns all tables and documents."""
+    path, root = table_path(data_dir, "change_log"), run_dir(spark, "job_cdc_replicate_topics")
+    running = []
+    for config in configs:
+        rep = Replication(spark, f"{root}/{config.topic}", config)
+        changes = stream_log(spark, path, config.topic, max_files_per_trigger=FILES_PER_BATCH)
+        running.append((rep, rep.start(changes, available_now=True)))
+    outputs = []
+    for rep, query in running:
+        run_to_end(query)
+        outputs.append(rep.wide_table().select(F.lit(rep.config.table).alias("target"), "row_key", "col", "val"))
+        outputs.append(rep.documents().select(F.lit(rep.config.index).alias("target"), F.col("doc_id").alias("row_key"),
+                                              F.col("field").alias("col"), F.col("value").alias("val")))
+    return reduce(DataFrame.unionByName, outputs)
+
+
+@job
+def job_feed_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a copy of the source tables from the published change feed; returns the copy."""
+    mirror = FeedMirror(spark, run_dir(spark, "job_feed_mirror"))
+    run_to_end(mirror.start(stream_log(spark, table_path(data_dir, "feed_log"), max_files_per_trigger=FILES_PER_BATCH)))
+    return mirror.table()
+
+
 @job
 def job_cdc_replicate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replication stopped between two writes of a batch and restarted from its checkpoint."""
@@ -197,6 +235,13 @@ def job_metric_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_windows(spark, table_path(data_dir, "metric_log"), run_dir(spark, "job_metric_windowed")).upserted()
 
 
+@job
+def job_metric_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far above the median of their 10-second window, found by window code on the stream."""
+    return metric_windows(spark, table_path(data_dir, "metric_log"), run_dir(spark, "job_metric_window_alerts"),
+                          hooks.far_above_median, hooks.ALERT_SCHEMA).hook_results()
+
+
 @job
 def batch_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the example batch hook (set-up, per-batch rows, tear-down) over the metric rows."""

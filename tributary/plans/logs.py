@@ -1,9 +1,12 @@
-"""Replays of the change log from chosen start positions."""
+"""Replays of the change log from chosen start positions, and how far its readers are."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tributary.operators import lag
 from tributary.plans.common import job, load
 from tributary.session import table_path
 from tributary.sources import logs
@@ -39,3 +42,11 @@ def log_scan_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of topic ``test`` with its key, value and position, each position once."""
     return logs.distinct_positions(logs.read_log(spark, table_path(data_dir, "change_log"), TOPIC))
+
+
+@job
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unread records of every consumer group per topic partition, and the age of the oldest."""
+    read = [logs.read_log(spark, table_path(data_dir, name)).select("topic", "partition", "offset", "timestamp")
+            for name in ("change_log", "metric_log", "flight_log")]
+    return lag.consumer_lag(load(spark, data_dir, "consumer_offsets"), reduce(DataFrame.unionByName, read))
