@@ -167,3 +167,15 @@ def test_heavy_hitters_with_small_summaries(spark):
     total = len(keys)
     counts = {k: keys.count(k) for k in set(keys)}
     assert got == {k: n / total for k, n in counts.items() if n / total >= 0.1}
+
+
+def test_numeric_device_ids_keep_their_digits(spark):
+    """Records made up for the test: numeric ids in several spellings, and text that looks like one."""
+    import datetime as dt
+    from helpers import log_df
+    from tributary.operators.metrics import decode_metrics
+    ids = {"1.50": "1.50", "1e3": "1e3", "-2E-4": "-2E-4", "12": "12", '"1.50"': "1.50", '"1e3"': "1e3", "null": None,
+           "123456789012345678901234567890.10": "123456789012345678901234567890.10", "true": "true"}
+    rows = [(None, ('{"num": 1.5, "id": ' + i + ', "ts": "a, 7, b"}').encode(), "m", 0, n, dt.datetime(2026, 3, 2)) for n, i in enumerate(ids)]
+    got = decode_metrics(log_df(spark, rows)).orderBy("offset").collect()
+    assert [r.id for r in got] == list(ids.values()) and {(r.num, r.ts) for r in got} == {(None, "a, 7, b")}

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 _TOKEN = r'("(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+\-]*|true|false|null|[{}\[\]:,])'
 # What precedes and follows a bare number.  Texts in which this does not occur have
 # no number to mark; where it occurs inside a string, the tokenizer finds none.
-_BARE_NUMBER_HINT = r'[:\[,]\s*-?[0-9][0-9.eE+\-]*\s*[,}\]]'
+_BARE_NUMBER_HINT = r'[:\[,]\s*+-?[0-9][0-9.eE+\-]*+\s*+[,}\]]'
 _NUMBER = r"-?[0-9][0-9.eE+\-]*"
 
 
@@ -27,10 +27,13 @@ def has_bare_number(text: Column) -> Column:
 
 
 def mark_numbers(text: Column) -> Column:
-    """Return ``text`` with every bare JSON number as a string of a mark and its exact digits."""
+    """Return ``text`` with every bare JSON number as a string of a mark and its exact digits.
+
+    Tokenizing costs more than a search, so ask :func:`has_bare_number` first.
+    """
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 1)
     marked = F.transform(tokens, lambda t: F.when(t.rlike(r"^-?[0-9]"), F.concat(F.lit('"\\u0001'), t, F.lit('"'))).otherwise(t))
-    return F.when(has_bare_number(text), F.array_join(marked, "")).otherwise(text)
+    return F.array_join(marked, "")
 
 
 def unmark_numbers(value: Column, kind: T.DataType, marked: Column) -> Column:

@@ -94,24 +94,20 @@ def decode(log: DataFrame, keys: str | Sequence[str] = DEFAULT_KEYS, keep_raw: b
     passed = ["topic", "partition", "offset", "timestamp", F.col("key").cast("string").alias("key")]
     if keep_raw:
         passed += [F.col("key").alias("raw_key"), F.col("value").alias("raw_value")]
-    # 1. Validate: one parse into a variant (syntax, truncation, repeated names).
+    raws = ["raw_key", "raw_value"] if keep_raw else []
+    # 1. Validate: one parse into a variant (syntax, truncation, repeated names), of
+    #    which only the verdict is kept.
     shaped = F.coalesce(F.is_valid_utf8(raw) & braced_object(text), F.lit(False))
-    parsed = evaluate_once(log, [*passed, "value"],
-                           _variant=F.when(shaped, parse_whole(text)))
+    judged = evaluate_once(log, [*passed, "value"],
+                           _ok=F.when(shaped, read_whole(parse_whole(text), text)).otherwise(False),
+                           _marked=F.coalesce(has_bare_number(text), F.lit(False)))
     # 2. Read the envelope of whole records, with every number marked as text so that
     #    it keeps its exact digits.
-    v = F.col("_variant")
-    d = evaluate_once(
-        parsed, ["topic", "partition", "offset", "timestamp", "key",
-                 *(["raw_key", "raw_value"] if keep_raw else [])],
-        _tombstone=raw.isNull(),
-        _ok=read_whole(v, text),
-        _env=F.when(read_whole(v, text), F.from_json(mark_numbers(text), ENVELOPE)),
-        _marked=F.coalesce(has_bare_number(text), F.lit(False)),
-    )
+    marked = F.when(F.col("_marked"), mark_numbers(text)).otherwise(text)
+    d = evaluate_once(judged, ["topic", "partition", "offset", "timestamp", "key", *raws, "_ok", "_marked"],
+                      _tombstone=raw.isNull(), _env=F.when(F.col("_ok"), F.from_json(marked, ENVELOPE)))
     d = d.select(
-        "topic", "partition", "offset", "timestamp", "key",
-        *(["raw_key", "raw_value"] if keep_raw else []),
+        "topic", "partition", "offset", "timestamp", "key", *raws,
         *[unmark_numbers(F.col(f"_env.{f.name}"), f.dataType, F.col("_marked")).alias(f.name) for f in ENVELOPE.fields],
         "_tombstone", "_ok",
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions.json import parses_as_object, strict_long
+from tributary.functions.json import mark_numbers, parses_as_object, strict_long, unmark_numbers
 from tributary.functions.plan import evaluate_once
 from tributary.functions.times import parse_with
 from tributary.schemas import FLIGHT, METRIC_TEXT
@@ -34,24 +34,30 @@ def reject_reason(raw: Column) -> Column:
     return F.when(raw.isNull(), F.lit("tombstone")).when(~ok, F.lit("malformed"))
 
 
-def decode_metrics(log: DataFrame) -> DataFrame:
+def decode_metrics(log: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Typed metric rows with log position and time, plus ``reason`` for undecodable records.
 
-    ``id`` is text (a JSON number becomes its decimal text); ``num`` and
-    ``timestampOp`` are longs; ``ts`` is kept as given.
+    ``id`` is text (a JSON number becomes its decimal text, digit by digit); ``num`` and
+    ``timestampOp`` are longs; ``ts`` is kept as given.  ``keep_raw=True`` also keeps
+    ``key`` and ``value`` of undecodable records, for writing them aside.
     """
-    raw = F.col("value")
-    judged = evaluate_once(log, ["topic", "partition", "offset", "timestamp", "value"],
-                           reason=reject_reason(raw))
-    d = evaluate_once(judged, ["topic", "partition", "offset", "timestamp", "reason"],
-                      m=F.when(F.col("reason").isNull(), F.from_json(raw.cast("string"), METRIC_TEXT)))
+    raw, text = F.col("value"), F.col("value").cast("string")
+    place = ["topic", "partition", "offset", "timestamp"]
+    judged = evaluate_once(log, [*place, "value", *(["key"] if keep_raw else [])], reason=reject_reason(raw))
+    bad = F.col("reason").isNotNull()
+    d = evaluate_once(judged, [*place, "value", "reason", *(["key"] if keep_raw else [])],
+                      m=F.when(~bad, F.from_json(text, METRIC_TEXT)))
+    # The reader rewrites fractions and exponents, so an id that looks like one is read again.
+    exact = F.from_json(mark_numbers(text), METRIC_TEXT)["id"]
+    rewritten = F.col("m.id").rlike(r"\A-?[0-9]+[.eE][0-9.eE+\-]*\z")
     return d.select(
-        "topic", "partition", "offset", "timestamp",
-        F.col("m.id").alias("id"),
+        *place,
+        F.when(rewritten, unmark_numbers(exact, T.StringType(), F.lit(True))).otherwise(F.col("m.id")).alias("id"),
         strict_long(F.col("m.num")).alias("num"),
         F.col("m.ts").alias("ts"),
         strict_long(F.col("m.timestampOp")).alias("timestampOp"),
         "reason",
+        *([F.when(bad, F.col(c)).alias(c) for c in ("key", "value")] if keep_raw else []),
     )
 
 

@@ -241,7 +241,8 @@ def cdc_hot_keys_approx(spark: SparkSession, data_dir: str, threshold: float = 0
     candidate set, which is recounted exactly (see :mod:`tributary.operators.heavy`).
     """
     from tributary.operators.heavy import heavy_hitters
-    keys = once(valid(spark, data_dir).select("partition", "offset", "row_key")).select("row_key").persist()
+    keys = write_parquet(once(valid(spark, data_dir).select("partition", "offset", "row_key")).select("row_key"),
+                         f"{run_dir(spark, 'cdc_hot_keys_approx')}/keys")
     return heavy_hitters(keys, "row_key", threshold)
 
 
@@ -309,12 +310,13 @@ def cdc_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     once; an alert on producer faults reads this instead of the raw rejects.
     """
     decoded = cdc.decode(change_log(spark, data_dir))
-    undecodable = once(decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "timestamp", "reason"))
-    changes = cdc.valid_changes(decoded)
-    actions = once(cdc.doc_actions(changes).select("partition", "offset", "doc_id", "op_type"))
-    orphans = state.document_missing(actions).join(
-        once(changes.select("partition", "offset", "timestamp")), ["partition", "offset"])
-    both = undecodable.unionByName(orphans.select("partition", "offset", "timestamp", "reason"))
+    key = cdc.row_key(cdc.image_of(F.col("op_type"), F.col("before"), F.col("after")))
+    # Decoded once into a narrow table, which all steps below read.
+    rows = write_parquet(once(decoded.select("partition", "offset", "timestamp", "op_type", "reason", key.alias("doc_id"))),
+                         f"{run_dir(spark, 'cdc_reject_summary')}/records")
+    orphans = state.document_missing(rows.where("reason is null")).select("partition", "offset", "reason")
+    orphans = orphans.join(rows.select("partition", "offset", "timestamp"), ["partition", "offset"])
+    both = rows.where("reason is not null").select("timestamp", "reason").unionByName(orphans.select("timestamp", "reason"))
     return both.groupBy(_hour(F.col("timestamp")).alias("hour_start"), "reason").agg(F.count("*").alias("records"))
 
 

@@ -13,6 +13,7 @@ from tributary.functions import times
 from tributary.operators import metrics as m
 from tributary.operators import windows as win
 from tributary.plans.common import job, run_dir, write_json, write_parquet
+from tributary.schemas import LOG_COLUMNS
 from tributary.session import table_path
 from tributary.sources.logs import distinct_positions, read_log
 
@@ -23,36 +24,39 @@ def metric_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, table_path(data_dir, "metric_log"))
 
 
-def decoded_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct metric record decoded, with a reject reason."""
-    return m.decode_metrics(distinct_positions(metric_log(spark, data_dir)))
+def metric_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded metric rows: each position once, undecodable records left out.
 
+    Copies of a record are exact, so they are dropped after decoding, where rows are narrow.
+    """
+    return m.metric_rows(m.decode_metrics(metric_log(spark, data_dir))).dropDuplicates(["partition", "offset"])
 
-def metric_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded metric rows: each position once, undecodable records left out."""
-    return m.metric_rows(decoded_metrics(spark, data_dir))
+
+def _write_rejects(decoded: DataFrame, path: str) -> DataFrame:
+    """Write undecodable records aside with their log columns, each position once."""
+    rejected = m.metric_rejects(decoded).dropDuplicates(["partition", "offset"])
+    return write_parquet(rejected.select(*LOG_COLUMNS, "reason"), path)
 
 
 @job
 def metric_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed metric table (written), with undecodable records quarantined."""
-    decoded = decoded_metrics(spark, data_dir)
     out = run_dir(spark, "metric_decode")
-    log = distinct_positions(metric_log(spark, data_dir))
-    rejected = log.join(m.metric_rejects(decoded).select("partition", "offset", "reason"),
-                        ["partition", "offset"])
-    write_parquet(rejected, f"{out}/rejects")
-    table = m.metric_rows(decoded).select("partition", "offset", "timestamp", "id", "num", "ts", "timestampOp")
-    return write_parquet(table, f"{out}/metrics")
+    # Both outputs read this copy; raw bytes are kept of the undecodable records only.
+    decoded = m.decode_metrics(metric_log(spark, data_dir), keep_raw=True).persist()
+    try:
+        _write_rejects(decoded, f"{out}/rejects")
+        table = m.metric_rows(decoded).select("partition", "offset", "timestamp", *m.METRIC_COLUMNS)
+        return write_parquet(table.dropDuplicates(["partition", "offset"]), f"{out}/metrics")
+    finally:
+        decoded.unpersist()
 
 
 @job
 def metric_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metric records that cannot be decoded, written with their log columns."""
-    log = distinct_positions(metric_log(spark, data_dir))
-    bad = m.metric_rejects(m.decode_metrics(log)).select("partition", "offset", "reason")
-    written = write_parquet(log.join(bad, ["partition", "offset"]), f"{run_dir(spark, 'metric_rejects')}/rejects")
-    return written.select("partition", "offset", "reason")
+    decoded = m.decode_metrics(metric_log(spark, data_dir), keep_raw=True)
+    return _write_rejects(decoded, f"{run_dir(spark, 'metric_rejects')}/rejects").select("partition", "offset", "reason")
 
 
 @job
