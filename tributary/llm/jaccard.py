@@ -14,6 +14,11 @@ pivots are therefore found from the sets themselves:
    triangle inequality, only those within the link distance on that order are
    compared.  Regions above a size limit are first cut into pairs of blocks.
 
+Before texts move to their regions, documents are compared there by size and by a sketch of
+one parity bit per hash slice of the set.  Each shingle that only one of two sets has
+flips one bit, so the sketches of linked sets differ little.  The texts of documents
+without a possible partner stay where they are.
+
 Documents with equal sets are joined as one and get the same component.
 """
 
@@ -33,6 +38,8 @@ from tributary.plans.common import run_dir, write_parquet
 
 #: Counters that tell frequent shingles from others; shingles share them by hash.
 COUNTERS = 1 << 18
+#: Bits of a set's sketch.
+SKETCH_BITS = 1024
 #: Partial tables of counters that reach the driver.
 PARTIAL_TABLES = 8
 
@@ -112,15 +119,35 @@ def _features(width: int, percent: int, rank: np.ndarray):
                 prints = np.zeros((2, n), dtype=np.uint64)
                 np.add.at(prints[0], row, mix(value))
                 np.add.at(prints[1], row, mix(value ^ np.uint64(0xD6E8FEB86659FD93)))
+                flips = np.bincount(row * SKETCH_BITS + (value % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=n * SKETCH_BITS)
+                sketch = np.packbits((flips & 1).astype(np.uint8)).tobytes()
                 owner, key = _window_keys(row, value, count, percent, rank)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))]).astype(np.int32)
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"].slice(first, n), "n_shingles": pa.array(count, pa.int64()),
                     "print_a": prints[0].view(np.int64), "print_b": prints[1].view(np.int64),
+                    "sketch": pa.FixedSizeBinaryArray.from_buffers(
+                        pa.binary(SKETCH_BITS // 8), n, [None, pa.py_buffer(sketch)]).cast(pa.binary()),
                     "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(key.view(np.int64)))})
     return run
 
 
+def _may_link(percent: int):
+    """Whether the sketches and sizes of two sets allow a link."""
+    def compare(rows: pa.Table):
+        size = rows["weight"].to_numpy()
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint64).reshape(len(size), -1)
+
+        def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            even = 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
+            # Of the shingles of two linked sets, so many are in one set only.
+            most = (100 - percent) * (size[a] + size[b]) // (100 + percent)
+            even[even] = np.bitwise_count(sketch[a[even]] ^ sketch[b[even]]).sum(axis=1, dtype=np.int64) <= most[even]
+            return even
+        return near
+    return compare
+
+
 def _link_sets(width: int, percent: int):
     def run(table: pa.Table) -> np.ndarray:
         parts, base = [], 0
@@ -180,18 +207,18 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     docs = of_columns(docs, "doc_id", "text").select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
     sets = write_parquet(docs.mapInArrow(
         _features(width, percent, _ranks(shingle_counts(docs, width))),
-        "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"), f"{folder}/sets")
+        "doc_id long, n_shingles long, print_a long, print_b long, sketch binary, keys array<long>"), f"{folder}/sets")
     first = write_parquet(sets.filter("n_shingles > 0").groupBy("n_shingles", "print_a", "print_b")
-                          .agg(F.min("doc_id").alias("id")), f"{folder}/first")
+                          .agg(F.min("doc_id").alias("id"), F.max("sketch").alias("sketch")), f"{folder}/first")
     # Keys meet by set fingerprint, so that exact copies count once there.
     met = regions.share_keys(sets.select(F.col("print_a").alias("id"), F.explode("keys").alias("key")))
-    members = write_parquet(met.join(first.select(
-        F.col("print_a").alias("id"), F.col("id").alias("doc_id"), F.col("n_shingles").alias("weight")), "id")
-        .select("pivot", F.col("doc_id").alias("id"), "weight"), f"{folder}/members")
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(members.filter("weight > 0"), "id", "left_semi")
-    tiles = regions.tiles(members)
+    members = met.join(first.select(F.col("print_a").alias("id"), F.col("n_shingles").alias("weight"), F.struct(
+        "id", F.col("n_shingles").alias("weight"), "sketch").alias("doc")), "id").select("pivot", "weight", F.col("doc").alias("id"))
+    tiles = write_parquet(regions.with_partner(regions.tiles(members).select("pivot", "i", "j", "id.*"), _may_link(percent)),
+                          f"{folder}/tiles")
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(tiles, "id", "left_semi")
     linked = components(regions.solve(tiles, texts, _link_sets(width, percent)))
     merged = first.join(linked, "id", "left").select(
         "n_shingles", "print_a", "print_b", F.coalesce("component", "id").alias("component_id"))
-    return (sets.drop("keys").join(merged, ["n_shingles", "print_a", "print_b"], "left")
+    return (sets.drop("keys", "sketch").join(merged, ["n_shingles", "print_a", "print_b"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -7,7 +7,7 @@ so that a very large group of copies never meets in one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,49 @@ def tiles(members: DataFrame) -> DataFrame:
             .select("pivot", "id", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j")))
 
 
+def _tile_ends(rows: pa.Table) -> np.ndarray:
+    """End of each run of rows of one tile."""
+    new = np.zeros(rows.num_rows, dtype=bool)
+    for name in ("pivot", "i", "j"):
+        value = rows[name].to_numpy()
+        new[1:] |= value[1:] != value[:-1]
+    return np.append(np.flatnonzero(new), rows.num_rows)
+
+
+def with_partner(tiles: DataFrame, compare: Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]) -> DataFrame:
+    """``pivot, id, i, j`` of the items that may link to another one of their tile.
+
+    ``tiles`` also has the small features that ``compare`` reads: for a table of items, it
+    returns a function that tells which pairs of rows may be linked.  So the payload of
+    all others needs no move.
+    """
+    def keep(rows: pa.Table) -> pa.Table:
+        ends, may_link = _tile_ends(rows), compare(rows)
+        end = np.repeat(ends, np.diff(ends, prepend=0))
+        found, at, step = np.zeros(len(end), dtype=bool), np.arange(len(end)), 1
+        while len(at := at[at + step < end[at]]):
+            near = at[may_link(at, at + step)]
+            found[near] = found[near + step] = True
+            step += 1
+        return rows.select(["pivot", "id", "i", "j"]).filter(pa.array(found))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last tile of a batch may go on in the next one.
+        rest = None
+        for batch in batches:
+            if batch.num_rows:
+                rows = pa.Table.from_batches([batch])
+                rows = pa.concat_tables([rest, rows]).combine_chunks() if rest else rows
+                cut = int(_tile_ends(rows)[:-1].max(initial=0))
+                yield from keep(rows.slice(0, cut)).to_batches()
+                rest = rows.slice(cut)
+        if rest:
+            yield from keep(rest).to_batches()
+
+    return (tiles.repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j")
+            .mapInArrow(run, "pivot long, id long, i int, j int"))
+
+
 def solve(tiles: DataFrame, payload: DataFrame, link: Callable[[pa.Table], np.ndarray]) -> DataFrame:
     """Edges ``(a, b)`` that ``link`` finds within each tile.
 
