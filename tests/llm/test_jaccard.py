@@ -70,3 +70,20 @@ def test_empty_table_and_repeated_rows(spark):
     assert jaccard_components(spark.createDataFrame([], schema)).collect() == []
     docs = spark.createDataFrame([(4, "a b c d e f"), (4, "a b c d e f"), (9, "A b c d e f"), (None, "a")], schema)
     assert sorted(map(tuple, jaccard_components(docs).collect())) == [(4, 2, 4), (4, 2, 4), (9, 2, 4)]
+
+
+def test_sketches_never_hide_a_link():
+    """Sets made up for the test, of sizes around the step from fixed to growing sketches."""
+    import numpy as np
+    import pyarrow as pa
+    from tributary.llm.jaccard import SKETCH_BITS, _may_link, _sketches
+    rng, sets = np.random.default_rng(2), []
+    for size in (3, 200, 2 * SKETCH_BITS - 40, 2 * SKETCH_BITS + 1, 4 * SKETCH_BITS - 20, 9000):
+        base = rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
+        sets += [set(base[:size].tolist()), set(base[size // 20:size + size // 20].tolist()), set(base[size:].tolist())]
+    row = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    count = np.bincount(row)
+    rows = pa.table({"weight": count, "sketch": pa.array(_sketches(row, np.concatenate([np.array(list(s), np.uint64) for s in sets]), count), pa.binary())})
+    a, b = np.triu_indices(len(sets), 1)
+    near, linked = _may_link(90)(rows)(a, b), [100 * len(sets[x] & sets[y]) >= 90 * len(sets[x] | sets[y]) for x, y in zip(a, b)]
+    assert all(near[linked]) and sum(linked) >= 3 and near.sum() <= sum(linked) + 3

@@ -38,7 +38,7 @@ from tributary.plans.common import run_dir, write_parquet
 
 #: Counters that tell frequent shingles from others; shingles share them by hash.
 COUNTERS = 1 << 18
-#: Bits of a set's sketch.
+#: Bits of a set's sketch; a set of more than twice as many shingles has a bit for each.
 SKETCH_BITS = 1024
 #: Partial tables of counters that reach the driver.
 PARTIAL_TABLES = 8
@@ -119,30 +119,53 @@ def _features(width: int, percent: int, rank: np.ndarray):
                 prints = np.zeros((2, n), dtype=np.uint64)
                 np.add.at(prints[0], row, mix(value))
                 np.add.at(prints[1], row, mix(value ^ np.uint64(0xD6E8FEB86659FD93)))
-                flips = np.bincount(row * SKETCH_BITS + (value % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=n * SKETCH_BITS)
-                sketch = np.packbits((flips & 1).astype(np.uint8)).tobytes()
                 owner, key = _window_keys(row, value, count, percent, rank)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))]).astype(np.int32)
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"].slice(first, n), "n_shingles": pa.array(count, pa.int64()),
                     "print_a": prints[0].view(np.int64), "print_b": prints[1].view(np.int64),
-                    "sketch": pa.FixedSizeBinaryArray.from_buffers(
-                        pa.binary(SKETCH_BITS // 8), n, [None, pa.py_buffer(sketch)]).cast(pa.binary()),
+                    "sketch": pa.array(_sketches(row, value, count), pa.binary()),
                     "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(key.view(np.int64)))})
     return run
 
 
+def _sketches(row: np.ndarray, value: np.ndarray, count: np.ndarray) -> list[bytes]:
+    """A sketch for each set: the parity of its shingles in each hash slice."""
+    def parity(slot: np.ndarray, size: int) -> np.ndarray:
+        return np.packbits((np.bincount(slot, minlength=size) & 1).astype(bool), bitorder="little")
+
+    short = parity(row * SKETCH_BITS + (value % np.uint64(SKETCH_BITS)).astype(np.int64), len(count) * SKETCH_BITS)
+    out, first = [s.tobytes() for s in short.reshape(len(count), -1)], np.cumsum(count) - count
+    for at in np.flatnonzero(count > 2 * SKETCH_BITS).tolist():
+        size = 1 << int(count[at] - 1).bit_length()
+        out[at] = parity((value[first[at]:first[at] + count[at]] % np.uint64(size)).astype(np.int64), size).tobytes()
+    return out
+
+
+def _apart(a: np.ndarray, b: np.ndarray) -> int:
+    """Differing bits of two sketches; the longer one is folded to the size of the other."""
+    a, b = sorted((a, b), key=len)
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum())
+
+
 def _may_link(percent: int):
     """Whether the sketches and sizes of two sets allow a link."""
     def compare(rows: pa.Table):
-        size = rows["weight"].to_numpy()
-        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint64).reshape(len(size), -1)
+        size, raw = rows["weight"].to_numpy(), rows["sketch"].to_pylist()
+        words, short = SKETCH_BITS // 64, np.array([8 * len(s) == SKETCH_BITS for s in raw])
+        sketch = np.zeros((len(raw), words), dtype=np.uint64)
+        sketch[short] = np.frombuffer(b"".join(s for s in raw if 8 * len(s) == SKETCH_BITS), dtype=np.uint64).reshape(-1, words)
+        long = {at: np.frombuffer(raw[at], dtype=np.uint64) for at in np.flatnonzero(~short).tolist()}
 
         def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             even = 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
             # Of the shingles of two linked sets, so many are in one set only.
             most = (100 - percent) * (size[a] + size[b]) // (100 + percent)
-            even[even] = np.bitwise_count(sketch[a[even]] ^ sketch[b[even]]).sum(axis=1, dtype=np.int64) <= most[even]
+            both = even & short[a] & short[b]
+            for at in np.flatnonzero(even & ~both).tolist():
+                x, y = int(a[at]), int(b[at])
+                even[at] = _apart(long.get(x, sketch[x]), long.get(y, sketch[y])) <= most[at]
+            even[both] = np.bitwise_count(sketch[a[both]] ^ sketch[b[both]]).sum(axis=1, dtype=np.int64) <= most[both]
             return even
         return near
     return compare

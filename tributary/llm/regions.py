@@ -75,7 +75,8 @@ def with_partner(tiles: DataFrame, compare: Callable[[pa.Table], Callable[[np.nd
                 rows = pa.Table.from_batches([batch])
                 rows = pa.concat_tables([rest, rows]).combine_chunks() if rest else rows
                 cut = int(_tile_ends(rows)[:-1].max(initial=0))
-                yield from keep(rows.slice(0, cut)).to_batches()
+                if cut:
+                    yield from keep(rows.slice(0, cut)).to_batches()
                 rest = rows.slice(cut)
         if rest:
             yield from keep(rest).to_batches()
