@@ -43,5 +43,5 @@ def published_records(feed: DataFrame) -> DataFrame:
     """
     record = F.map_filter(F.from_json("value", "map<string,string>"), lambda name, _: name != "op_time")
     rows = feed.select("src_partition", "src_offset", "key", record.alias("record"), "batch_id")
-    return running_count(rows, ["key", "src_partition"], ["src_offset"], "place",
-                         F.struct("batch_id", offset_chunk("src_offset"))).drop("batch_id")
+    return running_count(rows, ["key", "src_partition"], ["src_offset"], "place", F.struct(
+        "batch_id", offset_chunk("src_offset"))).select("src_partition", "src_offset", "key", "record", "place")
