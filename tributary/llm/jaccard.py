@@ -83,11 +83,13 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
         yield pa.record_batch({"part": pa.array([some % PARTIAL_TABLES], pa.int32()), "counts": [total.tobytes()]})
 
     def add(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, dtype=np.int64)
+        total = None
         for table in tables:
             for counts in table["counts"]:
-                total += np.frombuffer(counts.as_py(), dtype=np.int64)
-        yield pa.record_batch({"part": pa.array([0], pa.int32()), "counts": [total.tobytes()]})
+                total = np.frombuffer(counts.as_py(), dtype=np.int64) + (0 if total is None else total)
+        # Tasks without a table send none, however many there are.
+        if total is not None:
+            yield pa.record_batch({"part": pa.array([0], pa.int32()), "counts": [total.tobytes()]})
 
     schema = "part int, counts binary"
     rows = docs.select("text").mapInArrow(count, schema).repartition(PARTIAL_TABLES, "part").mapInArrow(add, schema).collect()
