@@ -174,13 +174,17 @@ def _may_link(percent: int):
 
 
 def _link_sets(width: int, percent: int):
-    def run(table: pa.Table) -> np.ndarray:
-        parts, base = [], 0
+    def one(table: pa.Table) -> np.ndarray:
+        parts = []
         for first, data, offsets in chunks(table["text"]):
             row, value = shingle_sets(data, offsets, width)
             parts.append((row + first, value))
         row, value = (np.concatenate(p) for p in zip(*parts))
         return link_sets(row, value, table.num_rows, percent)
+
+    def run(table: pa.Table, ends: np.ndarray) -> np.ndarray:
+        starts = [0, *ends[:-1].tolist()]
+        return np.concatenate([low + one(table.slice(low, high - low)) for low, high in zip(starts, ends.tolist())])
     return run
 
 

@@ -67,37 +67,41 @@ def with_partner(tiles: DataFrame, compare: Callable[[pa.Table], Callable[[np.nd
             step += 1
         return rows.select(["pivot", "id", "i", "j"]).filter(pa.array(found))
 
+    return _by_tile(tiles, keep, "pivot long, id long, i int, j int")
+
+
+def _by_tile(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``work`` over tables of whole tiles, many small ones at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last tile of a batch may go on in the next one.
         rest = None
         for batch in batches:
             if batch.num_rows:
-                rows = pa.Table.from_batches([batch])
-                rows = pa.concat_tables([rest, rows]).combine_chunks() if rest else rows
-                cut = int(_tile_ends(rows)[:-1].max(initial=0))
+                table = pa.Table.from_batches([batch])
+                table = pa.concat_tables([rest, table]).combine_chunks() if rest else table
+                cut = int(_tile_ends(table)[:-1].max(initial=0))
                 if cut:
-                    yield from keep(rows.slice(0, cut)).to_batches()
-                rest = rows.slice(cut)
+                    yield from work(table.slice(0, cut)).to_batches()
+                rest = table.slice(cut)
         if rest:
-            yield from keep(rest).to_batches()
+            yield from work(rest).to_batches()
 
-    return (tiles.repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j")
-            .mapInArrow(run, "pivot long, id long, i int, j int"))
+    return rows.repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j").mapInArrow(run, schema)
 
 
-def solve(tiles: DataFrame, payload: DataFrame, link: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+def solve(tiles: DataFrame, payload: DataFrame, link: Callable[[pa.Table, np.ndarray], np.ndarray]) -> DataFrame:
     """Edges ``(a, b)`` that ``link`` finds within each tile.
 
     ``payload`` has one row per ``id`` with what ``link`` compares.  ``link`` gets a
-    table of distinct items and returns for each the row of its group's first item.
+    table of whole tiles, each of distinct items, with the end of each tile.  It returns for
+    each item the row of the first item of its group.
     """
-    def run(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_numpy()
-        group = link(table)
+    def edges(table: pa.Table) -> pa.Table:
+        ids, group = table["id"].to_numpy(), link(table, _tile_ends(table))
         far = np.flatnonzero(group != np.arange(len(group)))
         return pa.table({"a": ids[far], "b": ids[group[far]]})
 
-    return (tiles.join(payload, "id").groupBy("pivot", "i", "j").applyInArrow(run, "a long, b long"))
+    return _by_tile(tiles.join(payload, "id"), edges, "a long, b long")
 
 
 def groups_of(linked: np.ndarray) -> np.ndarray:
