@@ -38,8 +38,9 @@ from tributary.plans.common import run_dir, write_parquet
 
 #: Counters that tell frequent shingles from others; shingles share them by hash.
 COUNTERS = 1 << 18
-#: Bits of a set's sketch; a set of more than twice as many shingles has a bit for each.
-SKETCH_BITS = 1024
+#: Bits of the sketches of small and usual sets, which have up to twice as many shingles.
+#: Larger sets have a bit for each shingle.
+SMALL_BITS, SKETCH_BITS = 256, 1024
 #: Partial tables of counters that reach the driver.
 PARTIAL_TABLES = 8
 
@@ -136,8 +137,11 @@ def _sketches(row: np.ndarray, value: np.ndarray, count: np.ndarray) -> list[byt
     def parity(slot: np.ndarray, size: int) -> np.ndarray:
         return np.packbits((np.bincount(slot, minlength=size) & 1).astype(bool), bitorder="little")
 
-    short = parity(row * SKETCH_BITS + (value % np.uint64(SKETCH_BITS)).astype(np.int64), len(count) * SKETCH_BITS)
-    out, first = [s.tobytes() for s in short.reshape(len(count), -1)], np.cumsum(count) - count
+    usual = parity(row * SKETCH_BITS + (value % np.uint64(SKETCH_BITS)).astype(np.int64), len(count) * SKETCH_BITS)
+    usual = usual.reshape(len(count), SKETCH_BITS // SMALL_BITS, -1)
+    small = np.bitwise_xor.reduce(usual, axis=1)
+    out = [(s if n <= 2 * SMALL_BITS else u).tobytes() for s, u, n in zip(small, usual, count.tolist())]
+    first = np.cumsum(count) - count
     for at in np.flatnonzero(count > 2 * SKETCH_BITS).tolist():
         size = 1 << int(count[at] - 1).bit_length()
         out[at] = parity((value[first[at]:first[at] + count[at]] % np.uint64(size)).astype(np.int64), size).tobytes()
@@ -153,21 +157,24 @@ def _apart(a: np.ndarray, b: np.ndarray) -> int:
 def _may_link(percent: int):
     """Whether the sketches and sizes of two sets allow a link."""
     def compare(rows: pa.Table):
-        size, raw = rows["weight"].to_numpy(), rows["sketch"].to_pylist()
-        words, short = SKETCH_BITS // 64, np.array([8 * len(s) == SKETCH_BITS for s in raw])
-        sketch = np.zeros((len(raw), words), dtype=np.uint64)
-        sketch[short] = np.frombuffer(b"".join(s for s in raw if 8 * len(s) == SKETCH_BITS), dtype=np.uint64).reshape(-1, words)
-        long = {at: np.frombuffer(raw[at], dtype=np.uint64) for at in np.flatnonzero(~short).tolist()}
+        size = rows["weight"].to_numpy()
+        raw = [np.frombuffer(sketch, dtype=np.uint64) for sketch in rows["sketch"].to_pylist()]
+        bits = np.array([64 * len(sketch) for sketch in raw])
+        small = np.array([np.bitwise_xor.reduce(sketch.reshape(-1, SMALL_BITS // 64), axis=0) for sketch in raw])
+        usual = np.zeros((len(raw), SKETCH_BITS // 64), dtype=np.uint64)
+        for at in np.flatnonzero(bits == SKETCH_BITS).tolist():
+            usual[at] = raw[at]
 
         def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             even = 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
             # Of the shingles of two linked sets, so many are in one set only.
             most = (100 - percent) * (size[a] + size[b]) // (100 + percent)
-            both = even & short[a] & short[b]
-            for at in np.flatnonzero(even & ~both).tolist():
-                x, y = int(a[at]), int(b[at])
-                even[at] = _apart(long.get(x, sketch[x]), long.get(y, sketch[y])) <= most[at]
-            even[both] = np.bitwise_count(sketch[a[both]] ^ sketch[b[both]]).sum(axis=1, dtype=np.int64) <= most[both]
+            even &= np.bitwise_count(small[a] ^ small[b]).sum(axis=1, dtype=np.int64) <= most
+            least, top = np.minimum(bits[a], bits[b]), np.maximum(bits[a], bits[b])
+            both = np.flatnonzero(even & (least == SKETCH_BITS) & (top == SKETCH_BITS))
+            even[both] = np.bitwise_count(usual[a[both]] ^ usual[b[both]]).sum(axis=1, dtype=np.int64) <= most[both]
+            for at in np.flatnonzero(even & (least > SMALL_BITS) & (top > SKETCH_BITS)).tolist():
+                even[at] = _apart(raw[a[at]], raw[b[at]]) <= most[at]
             return even
         return near
     return compare
@@ -241,10 +248,11 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
                           .agg(F.min("doc_id").alias("id"), F.max("sketch").alias("sketch")), f"{folder}/first")
     # Keys meet by set fingerprint, so that exact copies count once there.
     met = regions.share_keys(sets.select(F.col("print_a").alias("id"), F.explode("keys").alias("key")))
-    members = met.join(first.select(F.col("print_a").alias("id"), F.col("n_shingles").alias("weight"), F.struct(
-        "id", F.col("n_shingles").alias("weight"), "sketch").alias("doc")), "id").select("pivot", "weight", F.col("doc").alias("id"))
-    tiles = write_parquet(regions.with_partner(regions.tiles(members).select("pivot", "i", "j", "id.*"), _may_link(percent)),
-                          f"{folder}/tiles")
+    first_of = first.select(F.col("print_a").alias("print"), "id", F.col("n_shingles").alias("weight"), "sketch")
+    members = met.withColumnRenamed("id", "print").join(first_of.drop("sketch"), "print").select("pivot", "id", "weight")
+    # Regions are cut by ids and sizes; the sketches move once, to their tiles.
+    placed = regions.tiles(members).join(first_of.drop("print"), "id")
+    tiles = write_parquet(regions.with_partner(placed, _may_link(percent)), f"{folder}/tiles")
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(tiles, "id", "left_semi")
     linked = components(regions.solve(tiles, texts, _link_sets(width, percent)))
     merged = first.join(linked, "id", "left").select(
