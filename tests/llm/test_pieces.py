@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -52,3 +53,12 @@ def test_every_segmentation_decodes_to_the_text(spark, model):
     summary = segment_summary(docs, model, 3).collect()
     assert len(summary) == len(texts) + 1 and all(r.exact for r in summary)
     assert segment(docs.limit(0), model).collect() == []
+
+
+def test_summary_covers_every_segmentation(spark, model):
+    docs = spark.createDataFrame([(1, "Hello wonderful world"), (2, None), (3, "x\ny")], "doc_id long, text string")
+    want = {}
+    for r in segment(docs, model, 3).orderBy("doc_id", "rank").collect():
+        want.setdefault(r.doc_id, []).append((r.score, len(r.ids), zlib.crc32(np.array(r.ids, "<i4").tobytes())))
+    got = {r.doc_id: list(zip(r.scores, r.sizes, r.crcs)) for r in segment_summary(docs, model, 3).collect()}
+    assert got == want and len(want[1]) == 3
