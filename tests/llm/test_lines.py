@@ -97,3 +97,18 @@ def test_two_texts_of_one_id(spark):
     rows = [(1, same), (2, f"x\n{same}"), (2, f"y\n{other}")]
     got = drop_duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.text) for r in got} == {(1, same), (2, "x"), (2, f"y\n{other}")}
+
+
+def test_long_lines_with_many_edits(spark):
+    """Lines made up for the test: a tenth of the words, the rare ones among them, differ."""
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(500)]
+    rows = []
+    for pair in range(40):
+        line = rng.choices(vocabulary, k=60)
+        for side in range(2):
+            for k in range(10):
+                line[6 * k] = f"{'xy'[side]}{'abcdefghij'[k]}{''.join(rng.choices('klmnop', k=9))}"
+            rows.append((2 * pair + side, " ".join(line)))
+    docs = spark.createDataFrame(rows + [(1000 + i, " ".join(vocabulary)) for i in range(20)], "doc_id long, text string")
+    assert {r.doc_id for r in duplicate_lines(docs).collect()} == {*range(1, 80, 2), *range(1001, 1020)}
