@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tributary.llm import lines
 from tributary.llm.lines import drop_duplicate_lines, duplicate_lines, edit_distance
 
 
@@ -112,3 +113,10 @@ def test_long_lines_with_many_edits(spark):
             rows.append((2 * pair + side, " ".join(line)))
     docs = spark.createDataFrame(rows + [(1000 + i, " ".join(vocabulary)) for i in range(20)], "doc_id long, text string")
     assert {r.doc_id for r in duplicate_lines(docs).collect()} == {*range(1, 80, 2), *range(1001, 1020)}
+
+
+def test_word_order_counts_all_documents(spark, monkeypatch):
+    seen, ranks = [], lines._ranks
+    monkeypatch.setattr(lines, "_ranks", lambda counts: seen.append(counts.sum()) or ranks(counts))
+    docs = spark.range(100).selectExpr("id AS doc_id", "'one two, three\\nfour' AS text")
+    assert duplicate_lines(docs).count() == 0 and seen == [400]
