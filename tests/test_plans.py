@@ -64,3 +64,11 @@ def test_core_jobs_stay_in_the_jvm(spark, sf001):
                cdc.cdc_doc_state(spark, sf001), metrics.metric_late_records(spark, sf001)]:
         plan = _plan(df)
         assert "EvalPython" not in plan and "MapInPandas" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_carried_object_leaves_lineage_out_of_the_scan(spark, sf001):
+    from tributary.plans import cdc
+    plan = _optimized(cdc.cdc_flatten_carry(spark, sf001))
+    # Lineage is built once, beside the fields that are carried from change to change.
+    assert plan.count("map(op_topic") == 1
+    assert "before#" not in plan and "after#" not in plan

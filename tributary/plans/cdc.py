@@ -52,6 +52,10 @@ def once(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["partition", "offset"])
 
 
+#: What the running views read of a change.
+RUNNING = ["topic", "partition", "offset", "timestamp", "key", "op_type", "row_key", "image"]
+
+
 # -- decode and validate ---------------------------------------------------
 
 @job
@@ -92,7 +96,7 @@ def cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def cdc_flatten_carry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat feed with one object reused per partition and 20-second window."""
-    changes = write_parquet(once(valid(spark, data_dir)), f"{run_dir(spark, 'cdc_flatten_carry')}/changes")
+    changes = write_parquet(once(valid(spark, data_dir).select(*RUNNING)), f"{run_dir(spark, 'cdc_flatten_carry')}/changes")
     return state.flatten_carry(changes, window_seconds=20)
 
 
@@ -177,7 +181,7 @@ def cdc_doc_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each change with its key's whole row as of that change, plus lineage; returned without op_time."""
     out = run_dir(spark, "cdc_lookup_enrich")
-    changes = write_parquet(once(valid(spark, data_dir)), f"{out}/changes")
+    changes = write_parquet(once(valid(spark, data_dir).select(*RUNNING)), f"{out}/changes")
     return write_parquet(state.lookup_enrich(changes), f"{out}/enriched").where("field != 'op_time'")
 
 
