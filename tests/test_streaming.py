@@ -12,6 +12,7 @@ import model
 from tributary.plans import cdc
 from tributary.plans.jobs import replicate
 from tributary.schemas import LOG
+from tributary.session import for_batch
 from tributary.sources.logs import read_log
 from tributary.streaming.replicate import ReplicationConfig
 
@@ -170,3 +171,17 @@ def test_daily_max_stream_over_batches_equals_batch(spark, odd):
     got = sorted(tuple(r) for r in job.publish().collect())
     want = sorted(tuple(r) for r in pm.daily_max(spark, odd).collect())
     assert got == want
+
+
+def test_persisted_table_of_a_small_batch_has_few_partitions(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path / "log"))
+    counts = []
+
+    def work(batch, _batch_id):
+        kept = for_batch(batch).dropDuplicates(["id"]).persist()
+        counts.append((kept.count(), kept.rdd.getNumPartitions()))
+        kept.unpersist()
+
+    stream = spark.readStream.schema("id long").parquet(str(tmp_path / "log")).writeStream.foreachBatch(work)
+    stream.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    assert counts == [(100, 1)]
