@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from tributary.operators.feed import distinct_changes
 from tributary.operators import cdc, state
 from tributary.operators import windows as win
-from tributary.plans.common import job, load, run_dir, write_json, write_parquet, write_text
+from tributary.plans.common import bounded_tasks, job, load, run_dir, write_json, write_parquet, write_text
 from tributary.schemas import LOG_COLUMNS, POSITION
 from tributary.sources.logs import distinct_positions, read_log
 from tributary.session import table_path
@@ -96,8 +96,10 @@ def cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def cdc_flatten_carry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat feed with one object reused per partition and 20-second window."""
-    changes = write_parquet(once(valid(spark, data_dir).select(*RUNNING)), f"{run_dir(spark, 'cdc_flatten_carry')}/changes")
-    return state.flatten_carry(changes, window_seconds=20)
+    out = run_dir(spark, "cdc_flatten_carry")
+    with bounded_tasks(spark, change_log(spark, data_dir).count()):
+        changes = write_parquet(once(valid(spark, data_dir).select(*RUNNING)), f"{out}/changes")
+        return write_parquet(state.flatten_carry(changes, window_seconds=20), f"{out}/feed")
 
 
 @job
@@ -181,8 +183,9 @@ def cdc_doc_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each change with its key's whole row as of that change, plus lineage; returned without op_time."""
     out = run_dir(spark, "cdc_lookup_enrich")
-    changes = write_parquet(once(valid(spark, data_dir).select(*RUNNING)), f"{out}/changes")
-    return write_parquet(state.lookup_enrich(changes), f"{out}/enriched").where("field != 'op_time'")
+    with bounded_tasks(spark, change_log(spark, data_dir).count()):
+        changes = write_parquet(once(valid(spark, data_dir).select(*RUNNING)), f"{out}/changes")
+        return write_parquet(state.lookup_enrich(changes), f"{out}/enriched").where("field != 'op_time'")
 
 
 def _first_part(changes: DataFrame, log: DataFrame) -> DataFrame:
