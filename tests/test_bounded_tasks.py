@@ -7,7 +7,7 @@ from tributary.plans import cdc, common
 COUNT = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
-@pytest.mark.parametrize("name", ["cdc_lookup_enrich", "cdc_flatten_carry"])
+@pytest.mark.parametrize("name", ["cdc_lookup_enrich", "cdc_flatten_carry", "job_cdc_history"])
 def test_longer_logs_get_more_partitions(spark, tmp_path, monkeypatch, name):
     """Changes made up for the test."""
     value = "concat('{\"op_type\": \"I\", \"after\": {\"seq_no\": \"', id % 7, '\"}}')"
