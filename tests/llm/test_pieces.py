@@ -62,3 +62,18 @@ def test_summary_covers_every_segmentation(spark, model):
         want.setdefault(r.doc_id, []).append((r.score, len(r.ids), zlib.crc32(np.array(r.ids, "<i4").tobytes())))
     got = {r.doc_id: list(zip(r.scores, r.sizes, r.crcs)) for r in segment_summary(docs, model, 3).collect()}
     assert got == want and len(want[1]) == 3
+
+
+def test_looks_up_only_beginnings_of_pieces(model):
+    """The text is made up for the test: no piece goes on after its first letters."""
+    class Counted(str):
+        looked = 0
+
+        def __getitem__(self, at):
+            Counted.looked += 1
+            return str.__getitem__(self, at)
+
+    segmenter = Segmenter(model, 4)
+    part = " " + "qzxj" * 10
+    assert segmenter.search(Counted(part)) == segmenter.search(part)
+    assert Counted.looked < 4 * len(part)
