@@ -87,3 +87,24 @@ def test_sketches_never_hide_a_link():
     a, b = np.triu_indices(len(sets), 1)
     near, linked = _may_link(90)(rows)(a, b), [100 * len(sets[x] & sets[y]) >= 90 * len(sets[x] | sets[y]) for x, y in zip(a, b)]
     assert all(near[linked]) and sum(linked) >= 3 and near.sum() <= sum(linked) + 3
+
+
+def test_sets_meet_at_rare_words(spark, monkeypatch):
+    """Texts made up for the test: common words everywhere, and a few rare ones of their own."""
+    from tributary.llm import jaccard
+    steps, write, rng = {}, jaccard.write_step, random.Random(4)
+
+    def written(df, path):
+        steps[path.rsplit("/", 1)[1]] = out = write(df, path)
+        return out
+
+    monkeypatch.setattr(jaccard, "write_step", written)
+    rows = []
+    for i in range(400):
+        text = rng.choices("abcdef", k=100)
+        for k in range(5, 100, 20):
+            text[k] = f"{i}-{k}"
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.component_id for r in jaccard_components(docs, 3, 90).collect()} == set(range(400))
+    assert steps["met"].count() == 0
