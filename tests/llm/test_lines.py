@@ -115,6 +115,20 @@ def test_long_lines_with_many_edits(spark):
     assert {r.doc_id for r in duplicate_lines(docs).collect()} == {*range(1, 80, 2), *range(1001, 1020)}
 
 
+def test_keys_move_packed_and_steps_leave_no_shuffle_files(spark, monkeypatch):
+    """A key of one line only makes no row, and each written step frees what it shuffled."""
+    steps, write = {}, lines.write_step
+
+    def written(df, path):
+        steps[path.rsplit("/", 1)[1]] = out = write(df, path)
+        return out
+
+    monkeypatch.setattr(lines, "write_step", written)
+    docs = spark.range(300).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 30), k -> translate(concat('w', id, 'x', k), '0123456789', 'abcdefghij'))) AS text")
+    assert duplicate_lines(docs).count() == 0
+    assert "keys" not in steps["lines"].columns and steps["met"].count() == 0
+
+
 def test_word_order_counts_all_documents(spark, monkeypatch):
     seen, ranks = [], lines._ranks
     monkeypatch.setattr(lines, "_ranks", lambda counts: seen.append(counts.sum()) or ranks(counts))
