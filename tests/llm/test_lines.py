@@ -115,8 +115,8 @@ def test_long_lines_with_many_edits(spark):
     assert {r.doc_id for r in duplicate_lines(docs).collect()} == {*range(1, 80, 2), *range(1001, 1020)}
 
 
-def test_keys_move_packed_and_steps_leave_no_shuffle_files(spark, monkeypatch):
-    """A key of one line only makes no row, and each written step frees what it shuffled."""
+def test_keys_of_one_line_make_no_rows(spark, monkeypatch):
+    """Lines made up for the test, without a common word: no keys are stored, and none comes out."""
     steps, write = {}, lines.write_step
 
     def written(df, path):
