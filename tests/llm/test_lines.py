@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tributary.llm import lines
@@ -134,3 +136,28 @@ def test_word_order_counts_all_documents(spark, monkeypatch):
     monkeypatch.setattr(lines, "_ranks", lambda counts: seen.append(counts.sum()) or ranks(counts))
     docs = spark.range(100).selectExpr("id AS doc_id", "'one two, three\\nfour' AS text")
     assert duplicate_lines(docs).count() == 0 and seen == [400]
+
+
+@pytest.mark.parametrize("percent", [80, 60, 30])
+def test_pairs_compared_at_once(percent):
+    rng, items = random.Random(percent), []
+    for _ in range(1000):
+        a = rng.choices(range(30), k=rng.choice([1, 2, 5, 9, 14, 30, 60, 100, 160, 220]))
+        b = list(a)
+        for _ in range(rng.randint(0, len(a) * (100 - percent) // 100 + 2)):
+            at = rng.randrange(len(b) + 1)
+            b[at:at + rng.randint(0, 1)] = rng.choices(range(30), k=rng.randint(0, 1))
+        items += rng.sample([a, b or [1]], 2)
+    size, at = np.array([len(x) for x in items]), np.arange(0, len(items), 2)
+    got = lines.close_pairs(np.concatenate(items), np.cumsum(size) - size, size, at, at + 1, percent)
+    want = [edit_distance(items[k], items[k + 1]) <= (100 - percent) * max(size[k], size[k + 1]) // 100 for k in at]
+    assert got.tolist() == want and not all(want)
+
+
+def test_usual_lines_need_no_comparison_of_their_own(monkeypatch):
+    """Lines made up for the test: each lost its first word and got another one at the end."""
+    words = ["".join(random.Random(i).choices("abcdefghij", k=6)) for i in range(4000)]
+    text = [" ".join(words[40 * k + side:40 * k + side + 30]) for k in range(90) for side in range(2)]
+    monkeypatch.setattr(lines, "edit_distance", lambda a, b: pytest.fail("compared by itself"))
+    group = lines._link_lines(80)(pa.table({"text": text}), np.array([100, 180]))
+    assert group.tolist() == [k - k % 2 for k in range(180)]
